@@ -16,8 +16,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from decimal import Decimal
+
 from pricelake.schemas import MONEY
 
+CENT = Decimal("0.01")
+
 
 def cents_from_double(x: Column, dtype: T.DecimalType = MONEY) -> Column:
     """Round a double to 2 places by its exact binary value, ties to even."""
@@ -25,13 +29,19 @@ def cents_from_double(x: Column, dtype: T.DecimalType = MONEY) -> Column:
 
 
 def money_avg(total: Column, count: Column) -> Column:
-    """Average of a decimal(12,2) sum over a count, rounded half away from zero.
+    """Average of a cent-valued decimal sum over a row count, rounded to cents
+    half away from zero on the exact quotient; null when the count is 0.
 
-    ``sum / count`` keeps 18 decimal places, so rounding that quotient to
-    cents equals rounding the exact quotient; ``avg`` would first round to 6
-    places and could round twice.  Null when the count is 0.
+    Works in whole cents: ``(2 * |cents| + n) div (2 * n)`` is the exact
+    half-away rounding of ``|cents| / n``.  A plain ``avg`` would round to
+    6 places first, and a decimal quotient of large sums loses scale, so both
+    could round twice on very large groups.
     """
-    return F.when(count > 0, F.round(total / count, 2)).cast(MONEY)
+    cents = (total * F.lit(100)).cast(T.DecimalType(38, 0))
+    n = count.cast(T.DecimalType(20, 0))
+    q = F.call_function("div", F.abs(cents) * F.lit(2) + n, n * F.lit(2))
+    signed = F.when(cents < 0, -q).otherwise(q)
+    return F.when(count > 0, signed.cast(T.DecimalType(20, 0)) * F.lit(CENT)).cast(MONEY)
 
 
 def pct_change(latest: Column, previous: Column) -> Column:
