@@ -1,12 +1,18 @@
-"""Reference SQL kept beside the operators, read by the tests as independent checks."""
+"""Reference SQL kept beside the operator and source modules, read by the tests
+as independent checks of what a query returns."""
 
 from __future__ import annotations
 
 from pathlib import Path
 
-_HERE = Path(__file__).parent
+_PACKAGE = Path(__file__).parent.parent
+_FOLDERS = ["operators", "sources", "plans", "streaming"]
 
 
 def reference_sql(name: str) -> str:
-    """Text of ``{name}.sql`` stored next to the operator modules."""
-    return (_HERE / f"{name}.sql").read_text(encoding="utf-8")
+    """Text of ``{name}.sql`` from the package folder that holds it."""
+    for folder in _FOLDERS:
+        path = _PACKAGE / folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text(encoding="utf-8")
+    raise FileNotFoundError(f"no reference SQL named {name}")
