@@ -49,6 +49,7 @@ def upsert_products(existing: DataFrame, incoming: DataFrame, load_time: dt.date
     A matched key keeps its id and creation time and takes the new name,
     category and brand; a new key gets a hashed id and ``load_time`` for both
     times; keys not incoming are unchanged.  One shuffle (a full outer join).
+    ``_change`` tells each row's fate: inserted, updated or kept.
     """
     ts = F.lit(load_time).cast("timestamp")
     e = existing.alias("e")
@@ -57,6 +58,8 @@ def upsert_products(existing: DataFrame, incoming: DataFrame, load_time: dt.date
     matched_or_new = F.col("i.source").isNotNull()
     is_new = F.col("e.product_id").isNull()
     return joined.select(
+        F.when(is_new, F.lit("inserted")).when(matched_or_new, F.lit("updated"))
+        .otherwise(F.lit("kept")).alias("_change"),
         F.when(is_new, stable_id(F.lit("product"), F.col("i.source"), F.col("i.external_id")))
         .otherwise(F.col("e.product_id")).alias("product_id"),
         F.when(is_new, F.col("i.external_id")).otherwise(F.col("e.external_id")).alias("external_id"),
@@ -105,14 +108,25 @@ def observations(staged: DataFrame, products: DataFrame, load_time: dt.datetime)
     )
 
 
-def not_yet_stored(new_obs: DataFrame, stored: DataFrame) -> DataFrame:
-    """Drops observations whose (product_id, collected_at) is already stored.
+def mark_stored(new_obs: DataFrame, stored: DataFrame) -> DataFrame:
+    """Adds ``_stored``: whether the observation's (product_id, collected_at) is already stored.
 
-    The stored side is limited to the time span of the batch, so the filter
-    reaches the Parquet scan and only that span is read and shuffled.
+    The stored side is limited to the time span of the batch (two scalars
+    computed first), so the filter reaches the Parquet scan and only that
+    span is read and shuffled.
     """
     span = new_obs.agg(F.min("collected_at").alias("lo"), F.max("collected_at").alias("hi")).first()
     if span is None or span["lo"] is None:
-        return new_obs
-    recent = stored.filter(F.col("collected_at").between(F.lit(span["lo"]), F.lit(span["hi"])))
-    return new_obs.join(recent.select("product_id", "collected_at"), ["product_id", "collected_at"], "left_anti")
+        return new_obs.withColumn("_stored", F.lit(False))
+    recent = (
+        stored.filter(F.col("collected_at").between(F.lit(span["lo"]), F.lit(span["hi"])))
+        .select("product_id", "collected_at").distinct().withColumn("_stored", F.lit(True))
+    )
+    return new_obs.join(recent, ["product_id", "collected_at"], "left").withColumn(
+        "_stored", F.coalesce(F.col("_stored"), F.lit(False))
+    )
+
+
+def not_yet_stored(new_obs: DataFrame, stored: DataFrame) -> DataFrame:
+    """Drops observations whose (product_id, collected_at) is already stored."""
+    return mark_stored(new_obs, stored).filter(~F.col("_stored")).drop("_stored")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.schemas import CURRENCY_MAX, NAME_MAX, SOURCE_MAX, TEXT_MAX
@@ -69,19 +69,22 @@ COPY_KEY = ["product_id", "collected_at", "price", "price_rub", "currency", "ava
 def duplicate_observations(prices: DataFrame) -> DataFrame:
     """Groups of observations stored more than once, with the ids to keep and drop.
 
-    Candidate groups are found with a small count-and-min aggregation first;
-    only rows of groups that really repeat are joined back to list their ids.
+    One shuffle: a window count over the copy key marks repeated rows, and
+    the aggregation that lists their ids reuses the window's partitioning.
+    Copy groups are groups of identical readings, so each stays small.
     """
-    groups = (
-        prices.groupBy(*COPY_KEY)
-        .agg(F.count(F.lit(1)).alias("copies"), F.min("price_id").alias("kept_price_id"))
+    w = Window.partitionBy(*COPY_KEY)
+    repeated = (
+        prices.select(*COPY_KEY, "price_id")
+        .withColumn("copies", F.count(F.lit(1)).over(w))
         .filter(F.col("copies") > 1)
     )
-    cond = [prices[k].eqNullSafe(groups[k]) for k in COPY_KEY]
-    extra = (
-        prices.join(groups, cond, "inner")
-        .filter(prices["price_id"] != groups["kept_price_id"])
-        .groupBy(groups["kept_price_id"])
-        .agg(F.array_sort(F.collect_list(prices["price_id"])).alias("extra_price_ids"))
+    groups = repeated.groupBy(*COPY_KEY).agg(
+        F.max("copies").alias("copies"),
+        F.min("price_id").alias("kept_price_id"),
+        F.array_sort(F.collect_list("price_id")).alias("ids"),
+    )
+    return groups.select(
+        *COPY_KEY, "copies", "kept_price_id",
+        F.slice(F.col("ids"), 2, F.size("ids") - 1).alias("extra_price_ids"),
     )
-    return groups.join(extra, "kept_price_id").select(*COPY_KEY, "copies", "kept_price_id", "extra_price_ids")

@@ -105,7 +105,7 @@ def current_prices(
     """Dashboard panel: current price of each product matching the filters, newest first."""
     session.prepare(spark)
     chosen = dimension.filter_products(products(spark, data_dir), source, brand, category)
-    return latest.current_prices(prices(spark, data_dir), chosen)
+    return latest.current_prices(_observations_of(prices(spark, data_dir), chosen), chosen)
 
 
 def price_history_series(
@@ -118,7 +118,13 @@ def price_history_series(
     """Dashboard panel: daily history of the products matching the filters."""
     session.prepare(spark)
     chosen = dimension.filter_products(products(spark, data_dir), source, brand, category)
-    return history.history_series(history.daily_rollup(prices(spark, data_dir)), chosen)
+    obs = _observations_of(prices(spark, data_dir), chosen)
+    return history.history_series(history.daily_rollup(obs), chosen)
+
+
+def _observations_of(prices_df: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Observations of the chosen products only, selected before any ranking or rollup."""
+    return prices_df.join(chosen.select("product_id"), "product_id", "left_semi")
 
 
 def price_forecast(spark: SparkSession, data_dir: str, horizon: int = 7) -> DataFrame:

@@ -32,47 +32,49 @@ def _stage(wh: Warehouse, data_dir: str) -> DataFrame:
 def load_products(wh: Warehouse, staged: DataFrame, load_time: dt.datetime) -> dict[str, int]:
     """Upsert staged products into a new dimension version; returns insert/update counts.
 
-    Fails, before anything is written, if a new key's hashed id collides with
-    another id.
+    The counts and the id-collision check come from one aggregation over the
+    upserted table; a collision fails the load before anything is written.
     """
     existing = wh.read("products", PRODUCTS)
-    incoming = loading.product_rows(staged).persist()
-    upserted = loading.upsert_products(existing, incoming, load_time).persist()
+    upserted = loading.upsert_products(existing, loading.product_rows(staged), load_time).persist()
     try:
-        clash = upserted.groupBy("product_id").count().filter("count > 1").limit(1).count()
-        if clash:
+        stats = upserted.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("product_id").alias("ids"),
+            F.count(F.when(F.col("_change") == "inserted", 1)).alias("inserted"),
+            F.count(F.when(F.col("_change") == "updated", 1)).alias("updated"),
+        ).first()
+        if stats["rows"] != stats["ids"]:
             raise RuntimeError("product id collision: a new key hashed onto an existing id")
-        key_match = [existing[k].eqNullSafe(incoming[k]) for k in offers.OFFER_KEY]
-        updated = incoming.join(existing, key_match, "left_semi").count()
-        total = incoming.count()
         wh.write_version("products", upserted.select(*loading.PRODUCT_COLUMNS))
-        return {"products_inserted": total - updated, "products_updated": updated}
+        return {"products_inserted": int(stats["inserted"]), "products_updated": int(stats["updated"])}
     finally:
-        incoming.unpersist()
         upserted.unpersist()
 
 
-def append_observations(wh: Warehouse, staged: DataFrame, load_time: dt.datetime) -> tuple[DataFrame, int]:
+def append_observations(wh: Warehouse, staged: DataFrame, load_time: dt.datetime) -> tuple[DataFrame, int, int]:
     """Append one observation per loadable staged row not yet stored.
 
-    Returns the appended rows, read back from the stored batch and labelled
-    with their product's (external_id, source), and the number skipped.
+    Returns the appended rows (read back from the stored batch and labelled
+    with their product's external_id and source), their number and the
+    number skipped.
     """
     products = wh.read("products", PRODUCTS)
     stored = wh.read("prices", PRICES)
-    new_obs = loading.observations(staged, products, load_time).persist()
-    fresh = loading.not_yet_stored(new_obs, stored).persist()
+    flagged = loading.mark_stored(loading.observations(staged, products, load_time), stored).persist()
     try:
-        appended = fresh.count()
-        skipped = new_obs.count() - appended
-        if not appended:
-            return fresh.limit(0), skipped
-        batch = wh.append("prices", fresh.select(*loading.PRICE_COLUMNS))
+        stats = flagged.agg(
+            F.count(F.when(~F.col("_stored"), 1)).alias("fresh"),
+            F.count(F.when(F.col("_stored"), 1)).alias("skipped"),
+        ).first()
+        if not stats["fresh"]:
+            return flagged.limit(0).drop("_stored"), 0, int(stats["skipped"])
+        batch = wh.append("prices", flagged.filter(~F.col("_stored")).select(*loading.PRICE_COLUMNS))
         keys = products.select("product_id", *offers.OFFER_KEY)
-        return batch.join(keys, "product_id").select(*offers.OFFER_KEY, *loading.PRICE_COLUMNS), skipped
+        appended = batch.join(keys, "product_id").select(*offers.OFFER_KEY, *loading.PRICE_COLUMNS)
+        return appended, int(stats["fresh"]), int(stats["skipped"])
     finally:
-        new_obs.unpersist()
-        fresh.unpersist()
+        flagged.unpersist()
 
 
 def upsert_products(spark: SparkSession, data_dir: str, load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
@@ -89,16 +91,22 @@ def append_prices(spark: SparkSession, data_dir: str, load_time: dt.datetime = D
     wh = _warehouse(spark, data_dir, "append-prices")
     staged = _stage(wh, data_dir)
     load_products(wh, staged, load_time)
-    appended, _ = append_observations(wh, staged, load_time)
+    appended, _, _ = append_observations(wh, staged, load_time)
     return appended.select("external_id", "source", *loading.PRICE_COLUMNS)
 
 
 def run_load(wh: Warehouse, staged: DataFrame, load_time: dt.datetime) -> tuple[dict[str, int], DataFrame]:
     """Products first, then observations; every step is safe to repeat."""
     counts = load_products(wh, staged, load_time)
-    rejected = staged.filter(~loading.price_loadable(staged)).count()
-    appended, skipped = append_observations(wh, staged, load_time)
-    counts.update(prices_appended=appended.count(), rows_rejected=rejected, prices_skipped=skipped)
+    sizes = staged.agg(
+        F.count(F.lit(1)).alias("staged"),
+        F.count(F.when(~loading.price_loadable(staged), 1)).alias("rejected"),
+    ).first()
+    appended, fresh, skipped = append_observations(wh, staged, load_time)
+    counts.update(
+        staged=int(sizes["staged"]), rows_rejected=int(sizes["rejected"]),
+        prices_appended=fresh, prices_skipped=skipped,
+    )
     return counts, appended
 
 
@@ -117,9 +125,8 @@ def scheduled_run(wh: Warehouse, data_dir: str, as_of: dt.datetime) -> list[tupl
     Stages run in order and an exception stops the later ones.
     """
     staged = _stage(wh, data_dir)
-    report = [("staged", staged.count())]
     counts, appended = run_load(wh, staged, as_of)
-    report.append(("loaded", counts["prices_appended"]))
+    report = [("staged", counts["staged"]), ("loaded", counts["prices_appended"])]
     newest = appended.agg(F.max("collected_at")).first()[0]
     prices = wh.read("prices", PRICES)
     history_rows = 0
