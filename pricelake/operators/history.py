@@ -40,12 +40,17 @@ def daily_rollup(prices: DataFrame) -> DataFrame:
 def rollup_days(prices: DataFrame, first_day, last_day) -> DataFrame:
     """The rollup restricted to days in ``[first_day, last_day]``.
 
-    The filter is on the raw timestamp, so it reaches the Parquet scan (and
-    prunes day partitions when the table is partitioned).
+    The filter on the raw timestamp reaches the Parquet scan; on a table laid
+    out by day (a ``collected_date`` partition column) the same bounds on the
+    partition column prune whole folders.
     """
     start = F.to_timestamp(F.lit(str(first_day)))
     stop = F.to_timestamp(F.date_add(F.lit(str(last_day)).cast("date"), 1))
     window = prices.filter((F.col("collected_at") >= start) & (F.col("collected_at") < stop))
+    if "collected_date" in prices.columns:
+        window = window.filter(
+            F.col("collected_date").between(F.lit(str(first_day)).cast("date"), F.lit(str(last_day)).cast("date"))
+        )
     return daily_rollup(window)
 
 
@@ -59,12 +64,16 @@ def price_trends(history: DataFrame) -> DataFrame:
 
 
 def history_series(history: DataFrame, products: DataFrame) -> DataFrame:
-    """Dashboard history panel: rows of the (filtered) products in date order."""
+    """Dashboard history panel: rows of the (filtered) products in date order.
+
+    The product id is a second sort key so that the range partitioning of
+    the sort can split one busy day over many tasks.
+    """
     return (
         history.join(products.select("product_id", "name", "source", "brand", "category"), "product_id")
+        .orderBy("history_date", "product_id")
         .select(
             "history_date", "name", "source", "brand", "category",
             "avg_price", "min_price", "max_price",
         )
-        .orderBy("history_date")
     )

@@ -55,5 +55,6 @@ def current_prices(prices: DataFrame, products: DataFrame) -> DataFrame:
             "product_id", "name", "brand", "category", "source",
             "price_rub", "availability", "collected_at",
         )
-        .orderBy(F.col("collected_at").desc())
+        # Many products share a collector run time: the id lets the sort split it.
+        .orderBy(F.col("collected_at").desc(), F.col("product_id").asc())
     )
