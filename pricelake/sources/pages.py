@@ -79,8 +79,8 @@ def extract_offers(pages: DataFrame, profiles: list[str] | None = None, link_lim
 
 
 def page_scoped_ids(offers: DataFrame) -> DataFrame:
-    """Positional ids made unique by prefixing the page id; shop ids stay as they are."""
-    positional = F.col("external_id").rlike(r"^(oz|oz-sel|ym)-\d+$")
+    """Positional ids made unique by prefixing the page id; card ids (the shop's own) stay."""
+    positional = F.col("source") != F.lit("polka")
     return offers.withColumn(
         "external_id",
         F.when(positional, F.concat(F.lit("p"), F.col("page_id").cast("string"), F.lit("-"), F.col("external_id")))
