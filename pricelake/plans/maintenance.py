@@ -18,6 +18,7 @@ def delete_products(wh: Warehouse, deleted_ids: DataFrame) -> list[tuple[str, in
     Each table is rewritten as a new version without the ids (an anti join,
     so nothing else changes).  Returns ``(table, before, deleted, after)``.
     """
+    session.checkpoint_root(wh.spark)
     ids = deleted_ids.select("product_id").distinct()
     report = []
     for table in ("products", "prices"):

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pricelake import session
 from pricelake.operators import history, moves
 from pricelake.schemas import PRICES
 from pricelake.sources.warehouse import Warehouse
@@ -106,6 +107,7 @@ def start_price_stream(
     Runs until the available input is processed (``availableNow``); started
     again with the same ``root`` it resumes from its checkpoint.
     """
+    session.checkpoint_root(spark)
     state = PriceStreamState(spark, root, buckets)
     ledger = BatchLedger(spark, f"{state.root}/_ledger")
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pricelake import session
 from pricelake.functions.money import cents_from_double
 from pricelake.operators import currency, history, loading, offers
 from pricelake.schemas import PRICE_LIMIT, PRODUCTS, SNAPSHOT_ENVELOPE
@@ -143,6 +144,7 @@ def start_snapshot_load_stream(
     Per batch: log every file, upsert the products it mentions, upsert its
     observations, and recompute the history of every day it touches.
     """
+    session.checkpoint_root(spark)
     state = SnapshotLoadState(spark, root, seed_dir, F.broadcast(rouble_rates))
     ledger = BatchLedger(spark, f"{state.root}/_ledger")
 
