@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake import session
-from pricelake.operators import categories, dimension, forecast, history, latest, quality
+from pricelake.operators import categories, dimension, forecast, history, latest, monitoring, quality
 from pricelake.sources.tables import prices, products
 
 # Reference time of the stored sample: the day after its last observation.
@@ -172,3 +172,16 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows breaking not-null, uniqueness, reference and length rules."""
     session.prepare(spark)
     return quality.constraint_violations(products(spark, data_dir), prices(spark, data_dir))
+
+
+def stale_products(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                   max_age_days: int = 3) -> DataFrame:
+    """Products whose newest observation is older than ``max_age_days`` (or that were never observed)."""
+    session.prepare(spark)
+    return monitoring.stale_products(prices(spark, data_dir), products(spark, data_dir), as_of, max_age_days)
+
+
+def collector_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shop and day: collector runs, observations, products and data-quality shares."""
+    session.prepare(spark)
+    return monitoring.collector_daily_health(prices(spark, data_dir), products(spark, data_dir))

@@ -89,3 +89,11 @@ def test_approx_daily_active(spark, sf01):
     assert len(got) == len(want)
     for g, w in zip(got, want):
         assert g[:3] == w[:3] and _approx_ok(g[3], w[3])
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+@pytest.mark.parametrize("job,sql", [(analytics.stale_products, "stale_products"),
+                                     (analytics.collector_daily_health, "collector_daily_health")])
+def test_monitoring_queries(spark, request, which, job, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same(job(spark, data_dir), duck(data_dir), reference_sql(sql))
