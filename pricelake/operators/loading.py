@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.money import cents_from_double
-from pricelake.operators.offers import OFFER_KEY, parse_iso_time
+from pricelake.operators.offers import OFFER_KEY, parse_iso_time, price_out_of_range
 from pricelake.schemas import PRICE_LIMIT
 
 PRODUCT_COLUMNS = [
@@ -73,9 +73,13 @@ def upsert_products(existing: DataFrame, incoming: DataFrame, load_time: dt.date
 
 
 def price_loadable(staged: DataFrame) -> Column:
+    """Rows that become observations: name, source and price present, and the
+    price below 10^10 in absolute value once rounded to cents, so that it
+    fits DECIMAL(12,2)."""
     return (
         F.col("name").isNotNull() & F.col("source").isNotNull() & F.col("price").isNotNull()
         & (F.abs(F.col("price")) < F.lit(float(PRICE_LIMIT)))
+        & ~price_out_of_range(F.col("price"))
     )
 
 
