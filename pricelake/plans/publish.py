@@ -30,7 +30,7 @@ def publish_warehouse(wh: Warehouse, data_dir: str) -> list[tuple[str, str, int,
         catalogue.append((name, "table", table.count(), f"{wh.root}/{name}"))
     prices_dir = f"{wh.root}/prices_by_day"
     (read_table(spark, data_dir, "prices").withColumn("collected_date", history.utc_day())
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .hint("rebalance", "collected_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("collected_date").parquet(prices_dir))
     prices_df = spark.read.parquet(prices_dir)
     prices_df.createOrReplaceTempView("prices")

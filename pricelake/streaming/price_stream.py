@@ -54,7 +54,7 @@ class PriceStreamState:
             current = current.withColumn("bucket", self._bucket()).join(touched, "bucket", "left_semi").drop("bucket")
         merged = moves.merge_latest(current, rows, LATEST_COLUMNS[1:])
         # The merge reads the partitions it replaces: materialise it first.
-        merged = merged.select(*LATEST_COLUMNS, self._bucket()).checkpoint()
+        merged = merged.select(*LATEST_COLUMNS, self._bucket()).hint("rebalance", "bucket").checkpoint()
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.latest_dir))
 
@@ -67,7 +67,8 @@ class PriceStreamState:
     def store_observations(self, rows: DataFrame, batch_id: int) -> list:
         """Keep the batch's rows by day and batch; returns the days it touches."""
         dated = rows.withColumn("collected_date", history.utc_day())
-        dated.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+        dated.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "collected_date").write.mode(
+            "overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("collected_date", "batch_id").parquet(f"{self.root}/observations")
         return [r[0] for r in dated.select("collected_date").distinct().collect()]

@@ -110,7 +110,7 @@ class SnapshotLoadState:
         both = priced
         if stored is not None and days:
             both = stored.filter(F.col("collected_date").isin(*days)).unionByName(priced)
-        merged = keep_greatest_file(both).checkpoint()
+        merged = keep_greatest_file(both).hint("rebalance", "collected_date").checkpoint()
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("collected_date").parquet(self.obs_dir))
         priced.unpersist()
