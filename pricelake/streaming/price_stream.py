@@ -41,17 +41,28 @@ class PriceStreamState:
     def _bucket(self, col: str = "product_id"):
         return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets)).alias("bucket")
 
-    def latest(self) -> DataFrame | None:
+    def _stored_latest(self) -> DataFrame | None:
         if not self.wh._exists(self.latest_dir):
             return None
-        return self.spark.read.parquet(self.latest_dir).drop("bucket")
+        return self.spark.read.parquet(self.latest_dir)
+
+    def latest(self) -> DataFrame | None:
+        stored = self._stored_latest()
+        return None if stored is None else stored.drop("bucket")
+
+    def _touched_buckets(self, rows: DataFrame) -> list[int]:
+        # At most ``buckets`` values: a bounded list, used as a partition filter.
+        return [r[0] for r in rows.select(self._bucket()).distinct().collect()]
+
+    def _latest_in(self, buckets: list[int]) -> DataFrame | None:
+        stored = self._stored_latest()
+        if stored is None:
+            return None
+        return stored.filter(F.col("bucket").isin(*buckets)).drop("bucket")
 
     def update_latest(self, rows: DataFrame) -> None:
         """Merge a batch into the newest-row state, rewriting only the touched buckets."""
-        current = self.latest()
-        touched = rows.select(self._bucket()).distinct()
-        if current is not None:
-            current = current.withColumn("bucket", self._bucket()).join(touched, "bucket", "left_semi").drop("bucket")
+        current = self._latest_in(self._touched_buckets(rows))
         merged = moves.merge_latest(current, rows, LATEST_COLUMNS[1:])
         # The merge reads the partitions it replaces: materialise it first.
         merged = merged.select(*LATEST_COLUMNS, self._bucket()).hint("rebalance", "bucket").checkpoint()
@@ -59,7 +70,8 @@ class PriceStreamState:
          .partitionBy("bucket").parquet(self.latest_dir))
 
     def current_of(self, rows: DataFrame) -> DataFrame | None:
-        current = self.latest()
+        """Stored newest rows of the products present in ``rows`` (touched buckets only)."""
+        current = self._latest_in(self._touched_buckets(rows))
         if current is None:
             return None
         return current.join(rows.select("product_id").distinct(), "product_id", "left_semi")
