@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricelake.functions.alerts import alert_message
 from pricelake.sources.warehouse import Warehouse
@@ -15,6 +16,12 @@ log = logging.getLogger(__name__)
 OUTBOX = "alert_outbox"
 OUTBOX_KEY = ["product_id", "latest_collected_at"]
 OUTBOX_COLUMNS = ["product_id", "latest_collected_at", "change_pct", "message"]
+OUTBOX_SCHEMA = T.StructType([
+    T.StructField("product_id", T.LongType()),
+    T.StructField("latest_collected_at", T.TimestampType()),
+    T.StructField("change_pct", T.DecimalType(20, 2)),
+    T.StructField("message", T.StringType()),
+])
 
 
 def with_messages(alerts: DataFrame) -> DataFrame:
@@ -33,9 +40,8 @@ def deliver(warehouse: Warehouse, alerts: DataFrame) -> int:
     that raised it, so rerunning a job over the same data appends nothing.
     """
     rows = alerts.select(*OUTBOX_COLUMNS)
-    existing = warehouse.read(OUTBOX)
-    if existing is not None:
-        rows = rows.join(existing.select(*OUTBOX_KEY), OUTBOX_KEY, "left_anti")
+    existing = warehouse.read(OUTBOX, OUTBOX_SCHEMA)
+    rows = rows.join(existing.select(*OUTBOX_KEY), OUTBOX_KEY, "left_anti")
     rows = rows.persist()
     try:
         n = rows.count()

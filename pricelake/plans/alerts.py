@@ -48,4 +48,4 @@ def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark, session.new_run_dir(spark, "outbox"), seed_dir=data_dir)
     for _ in range(2):
         outbox.deliver(wh, _alerts(wh.read("prices"), wh.read("products"), None))
-    return wh.read(outbox.OUTBOX).select(*outbox.OUTBOX_COLUMNS)
+    return wh.read(outbox.OUTBOX, outbox.OUTBOX_SCHEMA).select(*outbox.OUTBOX_COLUMNS)
