@@ -16,15 +16,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pricelake import session
 from pricelake.operators import history, moves
-from pricelake.schemas import PRICES
+from pricelake.schemas import PRICE_HISTORY, PRICES
 from pricelake.sources.warehouse import Warehouse
 from pricelake.streaming.ledger import BatchLedger, read_batches, write_batch
 
 LATEST_COLUMNS = ["product_id", "price_id", "collected_at", "price", "price_rub", "availability"]
+LATEST_SCHEMA = T.StructType([f for f in PRICES.fields if f.name in LATEST_COLUMNS])
+MOVES_SCHEMA = T.StructType([
+    T.StructField("price_id", T.LongType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("prev_price_id", T.LongType()),
+    T.StructField("price_prev", T.DecimalType(12, 2)),
+    T.StructField("price_latest", T.DecimalType(12, 2)),
+    T.StructField("change_pct", T.DecimalType(20, 2)),
+])
 
 
 class PriceStreamState:
@@ -46,9 +56,11 @@ class PriceStreamState:
             return None
         return self.spark.read.parquet(self.latest_dir)
 
-    def latest(self) -> DataFrame | None:
+    def latest(self) -> DataFrame:
         stored = self._stored_latest()
-        return None if stored is None else stored.drop("bucket")
+        if stored is None:
+            return self.spark.createDataFrame([], LATEST_SCHEMA).select(*LATEST_COLUMNS)
+        return stored.drop("bucket")
 
     def _touched_buckets(self, rows: DataFrame) -> list[int]:
         # At most ``buckets`` values: a bounded list, used as a partition filter.
@@ -94,10 +106,10 @@ class PriceStreamState:
         self.wh.replace_days(history.daily_rollup(touched).select(*history.HISTORY_COLUMNS))
 
     def history(self) -> DataFrame:
-        return self.wh.read_history().select(*history.HISTORY_COLUMNS)
+        return self.wh.read_history(schema=PRICE_HISTORY).select(*history.HISTORY_COLUMNS)
 
     def moves(self) -> DataFrame:
-        return read_batches(self.spark, f"{self.root}/moves").select(*moves.MOVE_COLUMNS)
+        return read_batches(self.spark, f"{self.root}/moves", MOVES_SCHEMA).select(*moves.MOVE_COLUMNS)
 
 
 def read_price_files(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pricelake import session
 from pricelake.functions.money import cents_from_double
 from pricelake.operators import currency, history, loading, offers
-from pricelake.schemas import PRICE_LIMIT, PRODUCTS, SNAPSHOT_ENVELOPE
+from pricelake.schemas import INGESTION_LOG, PRICE_LIMIT, PRODUCTS, SNAPSHOT_ENVELOPE
 from pricelake.sources import snapshots
 from pricelake.sources.warehouse import Warehouse
 from pricelake.streaming.ledger import BatchLedger, read_batches, write_batch
@@ -55,7 +56,8 @@ def start_ingestion_log_stream(spark: SparkSession, source: DataFrame, root: str
 
 
 def read_ingestion_log(spark: SparkSession, root: str) -> DataFrame:
-    return read_batches(spark, f"{root.rstrip('/')}/raw_ingestion_log").select(*snapshots.LOG_COLUMNS)
+    return read_batches(spark, f"{root.rstrip('/')}/raw_ingestion_log", INGESTION_LOG).select(
+        *snapshots.LOG_COLUMNS)
 
 
 def counted_records(snapshot_rows: DataFrame) -> DataFrame:
@@ -167,5 +169,20 @@ def start_snapshot_load_stream(
     )
 
 
+OBS_SCHEMA = T.StructType([
+    T.StructField("external_id", T.StringType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("collected_at", T.TimestampType()),
+    T.StructField("price", T.DecimalType(12, 2)),
+    T.StructField("price_rub", T.DecimalType(12, 2)),
+    T.StructField("currency", T.StringType()),
+    T.StructField("availability", T.BooleanType()),
+])
+
+
 def read_observations(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/observations").select(*OBS_COLUMNS)
+    state = SnapshotLoadState(spark, root, None, None)
+    stored = state.observations()
+    if stored is None:
+        return spark.createDataFrame([], OBS_SCHEMA)
+    return stored.select(*OBS_COLUMNS)
