@@ -7,8 +7,8 @@ ignored, void elements never open, and whatever is still open when the text
 ends is closed there, so a truncated download is read as far as it goes.
 
 A profile names which elements are offers (cards, tiles, articles, links)
-and how to read one.  Parsing stops as soon as the profile's limit of
-offers has been closed, so the rest of a long page is never tokenised.
+and how to read one.  Every page is parsed to its end; the first ``limit``
+offer elements in document order are read.
 """
 
 from __future__ import annotations
@@ -72,10 +72,6 @@ class Node:
         return " ".join("".join(self._ordered_strings()).split())
 
 
-class _Enough(Exception):
-    """Raised to stop parsing once the profile has all the offers it takes."""
-
-
 @dataclass(frozen=True)
 class Profile:
     """Which elements of a page are offers and how many to take."""
@@ -93,7 +89,6 @@ class _Builder(HTMLParser):
         self.profile = profile
         self.limit = limit
         self.offers: list[Node] = []
-        self.closed = 0
 
     def _open(self, tag: str, attrs, push: bool):
         parent = self.stack[-1]
@@ -103,14 +98,6 @@ class _Builder(HTMLParser):
             self.offers.append(node)
         if push:
             self.stack.append(node)
-        elif node in self.offers:
-            self._closed(node)
-
-    def _closed(self, node: Node):
-        if node in self.offers:
-            self.closed += 1
-            if self.closed >= self.limit:
-                raise _Enough
 
     def handle_starttag(self, tag, attrs):
         self._open(tag, attrs, tag not in VOID_TAGS)
@@ -121,10 +108,7 @@ class _Builder(HTMLParser):
     def handle_endtag(self, tag):
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
-                popped = self.stack[i:]
                 del self.stack[i:]
-                for node in reversed(popped):
-                    self._closed(node)
                 return
 
     def handle_data(self, data):
@@ -134,11 +118,8 @@ class _Builder(HTMLParser):
 def find_offers(html: str, profile: Profile, limit: int) -> list[Node]:
     """The first ``limit`` offer elements of a page, in document order."""
     builder = _Builder(profile, limit)
-    try:
-        builder.feed(html)
-        builder.close()
-    except _Enough:
-        pass
+    builder.feed(html)
+    builder.close()
     return builder.offers
 
 
