@@ -24,8 +24,12 @@ CENT = Decimal("0.01")
 
 
 def cents_from_double(x: Column, dtype: T.DecimalType = MONEY) -> Column:
-    """Round a double to 2 places by its exact binary value, ties to even."""
-    return F.call_function("format_number", x.cast("double"), F.lit("0.00")).cast(dtype)
+    """Round a double to 2 places by its exact binary value, ties to even.
+
+    A value too large for ``dtype`` gives null rather than failing the job
+    (a converted rouble price can exceed what the column holds).
+    """
+    return F.call_function("format_number", x.cast("double"), F.lit("0.00")).try_cast(dtype)
 
 
 def money_avg(total: Column, count: Column) -> Column:

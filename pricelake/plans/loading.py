@@ -41,8 +41,9 @@ def load_products(wh: Warehouse, staged: DataFrame, load_time: dt.datetime) -> d
         stats = upserted.agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct("product_id").alias("ids"),
-            F.count(F.when(F.col("_change") == "inserted", 1)).alias("inserted"),
-            F.count(F.when(F.col("_change") == "updated", 1)).alias("updated"),
+            # Staged keys, counted once even where the stored dimension repeats a key.
+            F.count_distinct(F.when(F.col("_change") == "inserted", F.struct(*offers.OFFER_KEY))).alias("inserted"),
+            F.count_distinct(F.when(F.col("_change") == "updated", F.struct(*offers.OFFER_KEY))).alias("updated"),
         ).first()
         if stats["rows"] != stats["ids"]:
             raise RuntimeError("product id collision: a new key hashed onto an existing id")
