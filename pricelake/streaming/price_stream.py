@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pricelake import session
 from pricelake.operators import history, moves
 from pricelake.schemas import PRICE_HISTORY, PRICES
-from pricelake.sources.warehouse import Warehouse
+from pricelake.sources.warehouse import BucketedTable, Warehouse
 from pricelake.streaming.ledger import BatchLedger, read_batches, write_batch
 
 LATEST_COLUMNS = ["product_id", "price_id", "collected_at", "price", "price_rub", "availability"]
@@ -43,47 +43,22 @@ class PriceStreamState:
         self.root = root.rstrip("/")
         self.buckets = buckets
         self.wh = Warehouse(spark, self.root)
-
-    @property
-    def latest_dir(self) -> str:
-        return f"{self.root}/latest"
-
-    def _bucket(self, col: str = "product_id"):
-        return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets)).alias("bucket")
-
-    def _stored_latest(self) -> DataFrame | None:
-        if not self.wh._exists(self.latest_dir):
-            return None
-        return self.spark.read.parquet(self.latest_dir)
+        self.latest_table = BucketedTable(spark, f"{self.root}/latest", ["product_id"], buckets)
 
     def latest(self) -> DataFrame:
-        stored = self._stored_latest()
+        stored = self.latest_table.read()
         if stored is None:
             return self.spark.createDataFrame([], LATEST_SCHEMA).select(*LATEST_COLUMNS)
-        return stored.drop("bucket")
-
-    def _touched_buckets(self, rows: DataFrame) -> list[int]:
-        # At most ``buckets`` values: a bounded list, used as a partition filter.
-        return [r[0] for r in rows.select(self._bucket()).distinct().collect()]
-
-    def _latest_in(self, buckets: list[int]) -> DataFrame | None:
-        stored = self._stored_latest()
-        if stored is None:
-            return None
-        return stored.filter(F.col("bucket").isin(*buckets)).drop("bucket")
+        return stored
 
     def update_latest(self, rows: DataFrame) -> None:
         """Merge a batch into the newest-row state, rewriting only the touched buckets."""
-        current = self._latest_in(self._touched_buckets(rows))
-        merged = moves.merge_latest(current, rows, LATEST_COLUMNS[1:])
-        # The merge reads the partitions it replaces: materialise it first.
-        merged = merged.select(*LATEST_COLUMNS, self._bucket()).hint("rebalance", "bucket").checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.latest_dir))
+        current = self.latest_table.read_buckets(self.latest_table.touched(rows))
+        self.latest_table.replace(moves.merge_latest(current, rows, LATEST_COLUMNS[1:]).select(*LATEST_COLUMNS))
 
     def current_of(self, rows: DataFrame) -> DataFrame | None:
         """Stored newest rows of the products present in ``rows`` (touched buckets only)."""
-        current = self._latest_in(self._touched_buckets(rows))
+        current = self.latest_table.read_buckets(self.latest_table.touched(rows))
         if current is None:
             return None
         return current.join(rows.select("product_id").distinct(), "product_id", "left_semi")

@@ -19,7 +19,7 @@ from pricelake.functions.money import cents_from_double
 from pricelake.operators import currency, history, loading, offers
 from pricelake.schemas import INGESTION_LOG, PRICE_LIMIT, PRODUCTS, SNAPSHOT_ENVELOPE
 from pricelake.sources import snapshots
-from pricelake.sources.warehouse import Warehouse
+from pricelake.sources.warehouse import BucketedTable, Warehouse
 from pricelake.streaming.ledger import BatchLedger, read_batches, write_batch
 
 OBS_KEY = ["external_id", "source", "collected_at"]
@@ -81,11 +81,19 @@ def keep_greatest_file(rows: DataFrame) -> DataFrame:
 
 
 class SnapshotLoadState:
-    def __init__(self, spark: SparkSession, root: str, seed_dir: str | None, rouble_rates: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, seed_dir: str | None, rouble_rates: DataFrame | None,
+                 buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.wh = Warehouse(spark, self.root, seed_dir=seed_dir)
         self.rates = rouble_rates
+        self.products = BucketedTable(spark, f"{self.root}/products", offers.OFFER_KEY, buckets)
+
+    def seed_products(self) -> None:
+        """Start the bucketed dimension from the stored products (once)."""
+        seed = self.wh.read("products", PRODUCTS).select(*loading.PRODUCT_COLUMNS)
+        if not self.products.exists() and not seed.isEmpty():
+            self.products.replace(seed)
 
     @property
     def obs_dir(self) -> str:
@@ -119,19 +127,22 @@ class SnapshotLoadState:
         return days
 
     def upsert_products(self, recs: DataFrame, load_time) -> None:
-        latest = offers.latest_per_key(recs)
-        existing = self.wh.read("products", PRODUCTS)
-        self.wh.write_version(
-            "products",
-            loading.upsert_products(existing, loading.product_rows(latest), load_time).select(
-                *loading.PRODUCT_COLUMNS),
-        )
+        """Upsert the batch's newest record per key into the buckets its keys fall in."""
+        incoming = loading.product_rows(offers.latest_per_key(recs))
+        existing = self.products.read_buckets(self.products.touched(incoming))
+        if existing is None:
+            existing = self.spark.createDataFrame([], PRODUCTS)
+        upserted = loading.upsert_products(existing, incoming, load_time)
+        self.products.replace(upserted.select(*loading.PRODUCT_COLUMNS))
 
     def refresh_history(self, days: list) -> None:
         if not days:
             return
         obs = self.observations().filter(F.col("collected_date").isin(*days))
-        ids = self.wh.read("products", PRODUCTS).select("product_id", "external_id", "source")
+        stored = self.products.read()
+        if stored is None:
+            return
+        ids = stored.select("product_id", "external_id", "source")
         rows = obs.join(ids, ["external_id", "source"]).select(
             "product_id", "collected_at", "price_rub", "availability")
         self.wh.replace_days(history.daily_rollup(rows).select(*history.HISTORY_COLUMNS))
@@ -150,6 +161,8 @@ def start_snapshot_load_stream(
     state = SnapshotLoadState(spark, root, seed_dir, F.broadcast(rouble_rates))
     ledger = BatchLedger(spark, f"{state.root}/_ledger")
 
+    state.seed_products()
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = batch.persist()
         try:

@@ -138,3 +138,9 @@ def test_snapshot_json_stream_matches_one_pass(spark):
     assert first_day == [120.0, 121.0, 122.0, 123.0]
     log = snapshot_stream.read_ingestion_log(spark, str(root / "state")).count()
     assert log == 3
+    state = snapshot_stream.SnapshotLoadState(spark, str(root / "state"), None, None)
+    ids = state.products.read()
+    assert ids.count() == 4 and ids.select("product_id").distinct().count() == 4
+    obs = state.observations().join(ids.select("product_id", "external_id", "source"), ["external_id", "source"])
+    want = history.daily_rollup(obs).select(*history.HISTORY_COLUMNS)
+    assert rows_of(state.wh.read_history().select(*history.HISTORY_COLUMNS)) == rows_of(want)
