@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,6 +52,16 @@ def profile_of(source: Column, fetch_mode: Column) -> Column:
     )
 
 
+def _ship_by_value() -> None:
+    """Send the page parser to executors inside each task, by value.
+
+    Executors then need no installed copy of this package: the parsing code
+    travels with the task like any closure.
+    """
+    cloudpickle.register_pickle_by_value(H)
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _extract_batches(limits: dict[str, int]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -75,6 +88,7 @@ def extract_offers(pages: DataFrame, profiles: list[str] | None = None, link_lim
         chosen = chosen.filter(F.col("profile").isin(*profiles))
     limits = {name: limit for name in PROFILES}
     limits["links"] = link_limit
+    _ship_by_value()
     return chosen.mapInPandas(_extract_batches(limits), PAGE_OFFER)
 
 

@@ -74,3 +74,26 @@ def test_page_extraction_union(spark, sf01):
     assert every.count() == parts
     union = collection.union_sources(spark, sf01)
     assert union.count() == parts + raw_layer.csv_offers(spark, sf01).count()
+
+
+def test_parser_ships_to_workers_without_install(tmp_path):
+    # A fresh process started outside the repository: the workers cannot
+    # import the package, so the parsing code must travel with the tasks.
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    repo = str(Path(__file__).resolve().parents[1])
+    script = (
+        "import sys; sys.path.insert(0, %r)\n"
+        "from pyspark.sql import SparkSession\n"
+        "from pricelake.sources import pages\n"
+        "spark = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "df = spark.createDataFrame([(1, 'rynok', 'http', '<article><h3>A</h3></article>')],"
+        " 'page_id long, source string, fetch_mode string, html string')\n"
+        "print('ROWS', pages.extract_offers(df).count())\n"
+    ) % repo
+    env = {k: v for k, v in __import__("os").environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env,
+                         capture_output=True, text=True, timeout=300)
+    assert "ROWS 1" in out.stdout, out.stderr[-2000:]
