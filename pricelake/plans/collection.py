@@ -82,38 +82,35 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.union_offers(parts)
 
 
-def ingest_all_sources(spark: SparkSession, data_dir: str, collected_at: str = DEFAULT_COLLECTED_AT) -> DataFrame:
-    """One collection run: every collector's offers landed per source and logged, rates loaded.
+def collect(wh: Warehouse, data_dir: str, collected_at: str = DEFAULT_COLLECTED_AT) -> tuple[str, DataFrame]:
+    """One collection run into ``wh``: land every collector's offers as envelope files, log
+    each batch, quarantine refused CSV lines and upsert the exchange rates.
 
-    Reports per collector the offers emitted, the inputs that gave none and
-    the CSV lines refused.  No collector ever substitutes made-up offers.
+    Returns the landing folder and the per-collector report (offers, inputs
+    that gave none, refused lines).  No collector ever substitutes made-up offers.
     """
-    session.prepare(spark)
-    wh = Warehouse(spark, session.new_run_dir(spark, "ingest"), seed_dir=data_dir)
+    spark = wh.spark
     landing = f"{wh.root}/raw"
     accepted, rejected = csv_feed.split_lines(read_table(spark, data_dir, "offer_csv_rows"))
     accepted = accepted.persist()
     wh.write_version("rejected_csv_lines", rejected)
     page_rows = _pages(spark, data_dir).filter(F.col("source").isin("polka", "vitrina", "rynok"))
     found = pages.page_scoped_ids(pages.extract_offers(page_rows)).persist()
-    page_offers = found.drop("page_id", "idx")
-    # Land each collector's batch: CSV offers under their own sources, page
-    # offers under their shop.
+    # CSV offers land under their own sources, page offers under their shop.
     snapshots.write_snapshots(accepted, landing, collected_at)
-    snapshots.write_snapshots(page_offers, landing, collected_at)
+    snapshots.write_snapshots(found.drop("page_id", "idx"), landing, collected_at)
     landed = snapshots.read_snapshot_files(spark, landing)
-    wh.append("raw_ingestion_log", snapshots.ingestion_log(landed).unionByName(
-        pages.pages_without_offers(page_rows, found)))
+    empty_pages = pages.pages_without_offers(page_rows, found)
+    wh.append("raw_ingestion_log", snapshots.ingestion_log(landed).unionByName(empty_pages))
     upsert_stored_rates(wh, rates.parse_rate_responses(read_table(spark, data_dir, "rate_responses")))
 
     csv_offers_n = accepted.count()
     rejected_n = wh.read("rejected_csv_lines").count()
     page_counts = found.groupBy("source").agg(F.count(F.lit(1)).alias("offers"))
-    empty_pages = pages.pages_without_offers(page_rows, found).groupBy("source").agg(
-        F.count(F.lit(1)).alias("error_batches"))
+    empty_counts = empty_pages.groupBy("source").agg(F.count(F.lit(1)).alias("error_batches"))
     shops = spark.createDataFrame([("polka",), ("vitrina",), ("rynok",)], "source string")
     page_report = (
-        shops.join(page_counts, "source", "left").join(empty_pages, "source", "left")
+        shops.join(page_counts, "source", "left").join(empty_counts, "source", "left")
         .select("source", F.coalesce("offers", F.lit(0)).cast("long").alias("offers"),
                 F.coalesce("error_batches", F.lit(0)).cast("long").alias("error_batches"),
                 F.lit(0).cast("long").alias("rejected_lines"))
@@ -122,4 +119,16 @@ def ingest_all_sources(spark: SparkSession, data_dir: str, collected_at: str = D
         [("offline_csv", csv_offers_n, 1 if csv_offers_n == 0 else 0, rejected_n)],
         "source string, offers bigint, error_batches bigint, rejected_lines bigint",
     )
-    return csv_report.unionByName(page_report)
+    return landing, csv_report.unionByName(page_report)
+
+
+def ingest_all_sources(spark: SparkSession, data_dir: str, collected_at: str = DEFAULT_COLLECTED_AT) -> DataFrame:
+    """One collection run: every collector's offers landed per source and logged, rates loaded.
+
+    Reports per collector the offers emitted, the inputs that gave none and
+    the CSV lines refused.
+    """
+    session.prepare(spark)
+    wh = Warehouse(spark, session.new_run_dir(spark, "ingest"), seed_dir=data_dir)
+    _, report = collect(wh, data_dir, collected_at)
+    return report

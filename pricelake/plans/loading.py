@@ -144,3 +144,29 @@ def batch_refresh_run(spark: SparkSession, data_dir: str, as_of: dt.datetime = D
     session.prepare(spark)
     wh = _warehouse(spark, data_dir, "batch-run")
     return spark.createDataFrame(scheduled_run(wh, data_dir, as_of), "stage string, rows bigint")
+
+
+def collect_and_refresh(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """The whole scheduled cycle from collection on: collect and land every source,
+    stage the landed files, load, refresh the newest loaded day and raise alerts.
+
+    One row per stage: 'collected' (offers landed), 'staged', 'loaded',
+    'history' and 'alerts'.
+    """
+    from pricelake.plans import collection
+    from pricelake.sources import snapshots
+
+    session.prepare(spark)
+    wh = _warehouse(spark, data_dir, "cycle")
+    landing, report = collection.collect(wh, data_dir, as_of.strftime("%Y-%m-%dT%H:%M:%S+00:00"))
+    collected = report.agg(F.sum("offers")).first()[0] or 0
+    files = snapshots.read_snapshot_files(spark, landing)
+    staged = write_staging(wh, files, read_table(spark, data_dir, "rate_responses"))
+    counts, appended = run_load(wh, staged, as_of)
+    stages = [("collected", int(collected)), ("staged", counts["staged"]), ("loaded", counts["prices_appended"])]
+    newest = appended.agg(F.max("collected_at")).first()[0]
+    prices = wh.read("prices", PRICES)
+    stages.append(("history", run_refresh(wh, prices, newest.date()) if newest is not None else 0))
+    found = alert_jobs.run_alert_check(wh, prices, wh.read("products", PRODUCTS))
+    stages.append(("alerts", found.count()))
+    return spark.createDataFrame(stages, "stage string, rows bigint")

@@ -67,3 +67,10 @@ def test_batch_run_report(spark, sf001):
     got = [tuple(r) for r in loading.batch_refresh_run(spark, sf001).collect()]
     assert [s for s, _ in got] == ["staged", "loaded", "history", "alerts"]
     assert all(n >= 0 for _, n in got)
+
+
+def test_cycle_from_collection(spark, sf001):
+    got = dict(tuple(r) for r in loading.collect_and_refresh(spark, sf001).collect())
+    assert list(got) == ["collected", "staged", "loaded", "history", "alerts"]
+    assert got["collected"] >= got["staged"] >= got["loaded"] > 0
+    assert got["history"] > 0
