@@ -185,3 +185,11 @@ def collector_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shop and day: collector runs, observations, products and data-quality shares."""
     session.prepare(spark)
     return monitoring.collector_daily_health(prices(spark, data_dir), products(spark, data_dir))
+
+
+def category_price_index(spark: SparkSession, data_dir: str, window_days: int = 30) -> DataFrame:
+    """Daily price index per cleaned category (100 = products at their own recent median)."""
+    session.prepare(spark)
+    return categories.category_price_index(
+        history.daily_rollup(prices(spark, data_dir)), products(spark, data_dir), window_days
+    )

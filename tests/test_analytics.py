@@ -97,3 +97,31 @@ def test_approx_daily_active(spark, sf01):
 def test_monitoring_queries(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), duck(data_dir), reference_sql(sql))
+
+
+def test_category_price_index_brute_force(spark, sf01):
+    import datetime as dt
+    import statistics
+
+    con = duck(sf01)
+    daily = con.execute(reference_sql("daily_price_rollup")).fetchall()
+    cats = dict(con.execute("SELECT product_id, lower(trim(category, ' ')) FROM products").fetchall())
+    pts = {}
+    for pid, day, _, _, avg, _, _ in daily:
+        if avg is not None and avg > 0:
+            pts.setdefault(pid, {})[day] = float(avg)
+    groups = {}
+    for pid, days in pts.items():
+        if pid not in cats:
+            continue
+        for day, p in days.items():
+            window = [v for d, v in days.items() if day - dt.timedelta(days=29) <= d <= day]
+            groups.setdefault((cats[pid], day), []).append(p / statistics.median(window))
+    got = {(r.category, r.index_date): (r.price_index, r.products)
+           for r in analytics.category_price_index(spark, sf01).collect()}
+    assert set(got) == set(groups)
+    for key, ratios in groups.items():
+        ratios.sort()
+        lower_median = ratios[(len(ratios) + 1) // 2 - 1]
+        assert got[key][1] == len(ratios)
+        assert got[key][0] == pytest.approx(round(100 * lower_median, 2), abs=0.011), key
