@@ -144,3 +144,37 @@ def test_snapshot_json_stream_matches_one_pass(spark):
     obs = state.observations().join(ids.select("product_id", "external_id", "source"), ["external_id", "source"])
     want = history.daily_rollup(obs).select(*history.HISTORY_COLUMNS)
     assert rows_of(state.wh.read_history().select(*history.HISTORY_COLUMNS)) == rows_of(want)
+
+
+def test_price_stream_replays_a_failed_batch_once(spark, monkeypatch):
+    rows = _made_up_prices(200, seed=9)
+    df = spark.createDataFrame(rows, PRICE_SCHEMA)
+    root = _scratch()
+    landing = root / "landing"
+    for i, lo in enumerate(range(0, 200, 50)):
+        df.filter((F.col("price_id") > lo) & (F.col("price_id") <= lo + 50)).coalesce(1).write.parquet(
+            str(landing / f"chunk-{i:02d}"))
+    real_update = price_stream.PriceStreamState.update_latest
+    calls = {"n": 0}
+
+    def failing_update(self, batch_rows):
+        calls["n"] += 1
+        if calls["n"] == 2:  # the second batch dies after writing its moves
+            raise RuntimeError("simulated failure")
+        return real_update(self, batch_rows)
+
+    monkeypatch.setattr(price_stream.PriceStreamState, "update_latest", failing_update)
+    src = price_stream.read_price_files(spark, f"{landing}/*")
+    q = price_stream.start_price_stream(spark, src, str(root / "state"), raise_moves=True, buckets=4)
+    try:
+        q.awaitTermination()
+    except Exception:
+        pass
+    assert calls["n"] == 2
+    monkeypatch.setattr(price_stream.PriceStreamState, "update_latest", real_update)
+    src = price_stream.read_price_files(spark, f"{landing}/*")
+    price_stream.start_price_stream(spark, src, str(root / "state"), raise_moves=True,
+                                    buckets=4).awaitTermination()
+    state = price_stream.PriceStreamState(spark, str(root / "state"), buckets=4)
+    assert rows_of(state.moves()) == rows_of(moves.price_moves(df))
+    assert rows_of(state.latest()) == rows_of(latest.latest_observation(df).select(*price_stream.LATEST_COLUMNS))
