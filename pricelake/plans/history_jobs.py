@@ -8,15 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake import session
-from pricelake.operators import history
+from pricelake.operators import history, order_stats
 from pricelake.schemas import PRICE_HISTORY
 from pricelake.sources.tables import prices
 from pricelake.sources.warehouse import Warehouse
 
-# Rank accuracy of the default cutoff: exact for tables under a million rows.
-CUTOFF_ACCURACY = 1_000_000
-
-
 def refresh_days(wh: Warehouse, prices_df: DataFrame, days: DataFrame) -> None:
     """Recompute the history of the given days (a one-column ``history_date`` frame)
     over all observations and replace exactly those day partitions."""
@@ -67,9 +63,8 @@ def history_backfill(
 
 
 def median_price_id(prices_df: DataFrame) -> int:
-    return int(
-        prices_df.agg(F.percentile_approx("price_id", 0.5, CUTOFF_ACCURACY)).first()[0]
-    )
+    """Exact median observation id (ids are distinct), found without sorting the table."""
+    return order_stats.lower_median(prices_df, "price_id")
 
 
 def late_day_refresh(spark: SparkSession, data_dir: str, cutoff: int | None = None) -> DataFrame:
