@@ -11,7 +11,7 @@ from pricelake import session
 from pricelake.operators import categories, dimension, forecast, history, latest, monitoring, quality
 from pricelake.sources.tables import prices, products
 
-# Reference time of the stored sample: the day after its last observation.
+# Default as-of time of the windowed reports: the day after the stored sample ends.
 DEFAULT_AS_OF = dt.datetime(2024, 5, 30, 0, 0, 0)
 
 

@@ -37,7 +37,7 @@ def price_alerts(spark: SparkSession, data_dir: str, threshold: float = 15) -> D
 
 
 def price_alerts_top50(spark: SparkSession, data_dir: str, threshold: float = 15) -> DataFrame:
-    """Alerts found the way the original scheduled job did: among the 50 leading rises."""
+    """Alerts as the scheduled check finds them: threshold crossings among the 50 leading rises."""
     session.prepare(spark)
     changes = ch.price_changes(prices(spark, data_dir), products(spark, data_dir))
     return ch.price_alerts(changes, threshold, candidate_limit=50).select(

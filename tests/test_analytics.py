@@ -49,7 +49,7 @@ def test_category_avg_order_nulls_first(spark, odd):
 
 
 @pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_forecast_close_to_reference(spark, request, which):
+def test_forecast_close_to_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
     got = {(r[0], r[1]): r[2] for r in analytics.price_forecast(spark, data_dir).collect()}
     want = {(r[0], r[1]): r[2] for r in duck(data_dir).execute(reference_sql("price_forecast")).fetchall()}
