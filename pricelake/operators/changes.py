@@ -78,8 +78,8 @@ def price_alerts(
 ) -> DataFrame:
     """Products whose latest move is at least ``threshold`` percent either way.
 
-    ``candidate_limit=None`` checks every product.  A number keeps the old
-    scheduled job's behaviour: only that many leading rises are checked, so
+    ``candidate_limit=None`` checks every product.  A number is the
+    scheduled check's mode: only that many leading rises are checked, so
     falls show up only when few products rose.
     """
     candidates = changes
