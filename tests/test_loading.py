@@ -74,3 +74,25 @@ def test_cycle_from_collection(spark, sf001):
     assert list(got) == ["collected", "staged", "loaded", "history", "alerts"]
     assert got["collected"] >= got["staged"] >= got["loaded"] > 0
     assert got["history"] > 0
+
+
+def test_appended_values_follow_the_staged_rows(spark, odd):
+    import json
+    from decimal import Decimal
+
+    wh = Warehouse(spark, session.new_run_dir(spark, "test-values"), seed_dir=odd)
+    staged = {(r.external_id, r.source): r for r in _staged(spark, odd, wh).collect()}
+    loading.load_products(wh, wh.read("staging_prices"), LOAD_TIME)
+    appended, n, _ = loading.append_observations(wh, wh.read("staging_prices"), LOAD_TIME)
+    rows = appended.collect()
+    assert len(rows) == n > 0
+    for r in rows:
+        s = staged[(r.external_id, r.source)]
+        assert r.price == Decimal(str(round(s.price, 2))).quantize(Decimal("0.01"))
+        rub = s.price_rub if s.price_rub is not None else s.price
+        assert r.price_rub == Decimal(str(round(rub, 2))).quantize(Decimal("0.01"))
+        assert r.currency == s.currency and r.availability == s.availability
+        payload = json.loads(r.raw_payload)
+        assert payload == {"raw_file": s._raw_file, "name_normalized": s.name_normalized}
+        parsed = dt.datetime.fromisoformat(s._collected_at).replace(tzinfo=None) if s._collected_at else None
+        assert r.collected_at == (parsed or LOAD_TIME)
