@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.money import money_avg
@@ -111,6 +111,52 @@ __all__ = [
 ]
 
 
+def category_price_index(history: DataFrame, products: DataFrame, window_days: int = 30,
+                         accuracy: int = 10_000) -> DataFrame:
+    """Daily price index per cleaned category: 100 x the median, over the
+    category's products observed that day, of each product's daily average
+    price relative to its own median over the trailing ``window_days`` days.
+
+    A value near 100 means prices in the category sit at their recent level;
+    because each product is compared with itself, a category-wide move shows
+    while one product's jump barely moves the median.
+
+    The per-product base is an exact median over a range window of the
+    product's own days (at most ``window_days`` rows per frame, so the work
+    per row is bounded however long the history); no self-join is needed.
+    The category median uses a bounded sketch (``percentile_approx``), since
+    one category-day can hold any number of products.
+    """
+    points = history.filter(F.col("avg_price") > 0).select(
+        "product_id", F.col("history_date").alias("d"), F.col("avg_price").cast("double").alias("p")
+    )
+    trailing = Window.partitionBy("product_id").orderBy(F.unix_date(F.col("d"))).rangeBetween(
+        -(window_days - 1), 0
+    )
+    vals = F.array_sort(F.collect_list("p").over(trailing))
+    n = F.size(vals)
+    base = F.when(n % 2 == 1, F.element_at(vals, ((n + 1) / 2).cast("int"))).otherwise(
+        (F.element_at(vals, (n / 2).cast("int")) + F.element_at(vals, (n / 2 + 1).cast("int"))) / 2
+    )
+    rel = points.select("product_id", "d", (F.col("p") / base).alias("ratio"))
+    labelled = rel.join(products.select("product_id", clean_label(F.col("category")).alias("category")),
+                        "product_id")
+    return labelled.groupBy("category", F.col("d").alias("index_date")).agg(
+        F.round(F.lit(100.0) * F.percentile_approx("ratio", 0.5, accuracy), 2).alias("price_index"),
+        F.count(F.lit(1)).alias("products"),
+    )
+
+
+__all__ = [
+    "approx_category_product_counts",
+    "category_price_index",
+    "approx_daily_active_products",
+    "category_avg_prices",
+    "clean_label",
+    "daily_category_prices",
+]
+
+
 def category_price_index(history: DataFrame, products: DataFrame, window_days: int = 30,
                          accuracy: int = 10_000) -> DataFrame:
     """Daily price index per cleaned category: 100 x the median, over the
