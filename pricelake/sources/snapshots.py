@@ -56,7 +56,7 @@ def ingestion_log(snapshots: DataFrame) -> DataFrame:
             F.col("collected_at").alias("collected_at"),
             F.col("status").alias("reported_status"),
             F.col("records_count").alias("reported_records"),
-        )).alias("metadata"),
+        ), {"ignoreNullFields": "false"}).alias("metadata"),
     )
 
 
