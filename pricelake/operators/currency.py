@@ -21,10 +21,11 @@ ROUBLE = "RUB"
 def _rate_table(rates: DataFrame, base: str) -> DataFrame:
     """``currency, rate`` plus the set-wide RUB and base rates on every row."""
     whole = Window.partitionBy()
-    return rates.select(
-        F.upper("currency").alias("fx_currency"),
-        F.col("rate").cast("double").alias("fx_rate"),
-    ).select(
+    # One rate per currency, so that a repeated currency cannot duplicate offers in the join.
+    one_each = rates.groupBy(F.upper("currency").alias("fx_currency")).agg(
+        F.max(F.col("rate").cast("double")).alias("fx_rate")
+    )
+    return one_each.select(
         "fx_currency", "fx_rate",
         F.max(F.when(F.col("fx_currency") == ROUBLE, F.col("fx_rate"))).over(whole).alias("fx_rub"),
         F.max(F.when(F.col("fx_currency") == F.lit(base), F.col("fx_rate"))).over(whole).alias("fx_base"),
