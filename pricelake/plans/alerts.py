@@ -30,7 +30,7 @@ def run_alert_check(warehouse: Warehouse, prices_df: DataFrame, products_df: Dat
 
     Returns the alerts as raised; a failed delivery is logged, not raised.
     """
-    found = _alerts(prices_df, products_df, SCHEDULED_CANDIDATES).persist()
+    found = _alerts(prices_df, products_df, SCHEDULED_CANDIDATES)
     outbox.deliver_logged(warehouse, found)
     return found.select("product_id", "change_pct", "message")
 

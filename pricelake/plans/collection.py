@@ -25,8 +25,11 @@ def _profile_job(spark: SparkSession, data_dir: str, profile: str, source: str,
     page_rows = _pages(spark, data_dir).filter(F.col("source") == F.lit(source))
     if fetch_mode is not None:
         page_rows = page_rows.filter(F.col("fetch_mode") == F.lit(fetch_mode))
-    found = pages.extract_offers(page_rows, [profile], link_limit=limit).persist()
     wh = Warehouse(spark, session.new_run_dir(spark, f"pages-{profile}"))
+    # Pages are parsed once: the offers are written, and both the log and the
+    # result read the stored offers.
+    wh.write_version("page_offers", pages.extract_offers(page_rows, [profile], link_limit=limit))
+    found = wh.read("page_offers")
     wh.append("raw_ingestion_log", pages.pages_without_offers(page_rows, found))
     return found
 
@@ -55,8 +58,9 @@ def page_offer_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers of every stored page through its shop's profile, positional ids scoped to the page."""
     session.prepare(spark)
     page_rows = _pages(spark, data_dir)
-    found = pages.page_scoped_ids(pages.extract_offers(page_rows)).persist()
     wh = Warehouse(spark, session.new_run_dir(spark, "pages"))
+    wh.write_version("page_offers", pages.page_scoped_ids(pages.extract_offers(page_rows)))
+    found = wh.read("page_offers")
     wh.append("raw_ingestion_log", pages.pages_without_offers(page_rows, found))
     return found
 
@@ -92,10 +96,10 @@ def collect(wh: Warehouse, data_dir: str, collected_at: str = DEFAULT_COLLECTED_
     spark = wh.spark
     landing = f"{wh.root}/raw"
     accepted, rejected = csv_feed.split_lines(read_table(spark, data_dir, "offer_csv_rows"))
-    accepted = accepted.persist()
     wh.write_version("rejected_csv_lines", rejected)
     page_rows = _pages(spark, data_dir).filter(F.col("source").isin("polka", "vitrina", "rynok"))
-    found = pages.page_scoped_ids(pages.extract_offers(page_rows)).persist()
+    wh.write_version("page_offers", pages.page_scoped_ids(pages.extract_offers(page_rows)))
+    found = wh.read("page_offers")
     # CSV offers land under their own sources, page offers under their shop.
     snapshots.write_snapshots(accepted, landing, collected_at)
     snapshots.write_snapshots(found.drop("page_id", "idx"), landing, collected_at)

@@ -13,12 +13,13 @@ from pricelake.schemas import PRICE_HISTORY
 from pricelake.sources.tables import prices
 from pricelake.sources.warehouse import Warehouse
 
-def refresh_days(wh: Warehouse, prices_df: DataFrame, days: DataFrame) -> None:
-    """Recompute the history of the given days (a one-column ``history_date`` frame)
-    over all observations and replace exactly those day partitions."""
-    touched = prices_df.join(
-        days.select("history_date").distinct(), history.utc_day() == F.col("history_date"), "left_semi"
-    )
+def refresh_days(wh: Warehouse, prices_df: DataFrame, days: list) -> None:
+    """Recompute the history of the given days over all observations and replace
+    exactly those day partitions.  ``days`` is a list of dates (bounded by the
+    calendar), used as a literal filter."""
+    if not days:
+        return
+    touched = prices_df.filter(history.utc_day().isin(*days))
     wh.replace_days(history.daily_rollup(touched).select(*history.HISTORY_COLUMNS))
 
 
@@ -82,10 +83,7 @@ def late_day_refresh(spark: SparkSession, data_dir: str, cutoff: int | None = No
     old = obs.filter(F.col("price_id") <= cutoff)
     new = obs.filter(F.col("price_id") > cutoff)
     wh.replace_days(history.daily_rollup(old).select(*history.HISTORY_COLUMNS))
-    touched = new.select(history.utc_day().alias("history_date")).distinct().persist()
+    touched = [r[0] for r in new.select(history.utc_day().alias("d")).distinct().collect()]
     refresh_days(wh, obs, touched)
-    flags = touched.withColumn("refreshed", F.lit(True))
-    result = read_history(wh).join(F.broadcast(flags), "history_date", "left")
-    return result.select(
-        *history.HISTORY_COLUMNS, F.coalesce(F.col("refreshed"), F.lit(False)).alias("refreshed")
-    )
+    refreshed = F.col("history_date").isin(*touched) if touched else F.lit(False)
+    return read_history(wh).select(*history.HISTORY_COLUMNS, refreshed.alias("refreshed"))
