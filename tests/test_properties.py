@@ -81,3 +81,33 @@ def test_changes_match_brute_force(spark, rows, parts, reverse):
     got = {r.product_id: (r.price_latest, r.price_prev, r.price_delta, r.change_pct)
            for r in changes.price_changes(df, products).collect()}
     assert got == _brute_changes(data)
+
+
+PRODUCT_SCHEMA = ("product_id long, external_id string, name string, category string, brand string, "
+                  "source string, created_at timestamp, updated_at timestamp")
+INCOMING_SCHEMA = "external_id string, source string, name string, category string, brand string"
+keys = st.tuples(st.sampled_from(["a", "b", "c", "d", None]), st.sampled_from(["s1", "s2"]))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(existing=st.lists(keys, max_size=6, unique=True), incoming=st.lists(keys, min_size=1, max_size=6, unique=True),
+       parts=st.integers(min_value=1, max_value=4))
+def test_upsert_twice_equals_once(spark, existing, incoming, parts):
+    from pricelake.operators import loading
+
+    t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2024, 5, 30)
+    ex = spark.createDataFrame([(i + 1, e, f"old {i}", "c", "b", s, t0, t0) for i, (e, s) in enumerate(existing)],
+                               PRODUCT_SCHEMA)
+    inc = loading.product_rows(
+        spark.createDataFrame([(e, s, f"new {e}", None, "B") for e, s in incoming], INCOMING_SCHEMA))
+    once = loading.upsert_products(ex, inc, t1).select(*loading.PRODUCT_COLUMNS)
+    twice = loading.upsert_products(once, inc.repartition(parts), t1).select(*loading.PRODUCT_COLUMNS)
+    a = sorted((tuple(r) for r in once.collect()), key=repr)
+    b = sorted((tuple(r) for r in twice.collect()), key=repr)
+    assert a == b
+    assert len(a) == len(set(existing) | set(incoming))
+    kept = {(e, s) for e, s in existing}
+    for r in once.collect():
+        if (r.external_id, r.source) in set(incoming):
+            assert r.name == f"new {r.external_id}" and r.category == "" and r.updated_at == t1
+            assert (r.created_at == t0) == ((r.external_id, r.source) in kept)
