@@ -97,3 +97,22 @@ def test_parser_ships_to_workers_without_install(tmp_path):
     out = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env,
                          capture_output=True, text=True, timeout=300)
     assert "ROWS 1" in out.stdout, out.stderr[-2000:]
+
+
+def test_entities_comments_scripts_and_void_tags():
+    # Made-up card markup exercising the text rules.
+    page = ('<div data-nm-id="1"><!-- promo --><span class="goods-name"> A&nbsp;B &#1041; </span>'
+            '<script>var t = "<ins>9</ins>";</script><ins>1&thinsp;200 ₽</ins></div>')
+    assert H.extract(page, H.PRODUCT_CARDS) == [(0, "1", "A\xa0B Б", 1200.0)]
+    assert H.extract('<article><h3>Red<br>Mug<img src="x"></h3></article>', H.ARTICLES) == [(0, "ym-0", "RedMug", 0.0)]
+
+
+def test_nested_cards_each_count():
+    page = '<div data-nm-id="1"><div data-nm-id="2"><ins>5</ins></div></div><div data-nm-id="3"></div>'
+    assert H.extract(page, H.PRODUCT_CARDS) == [
+        (0, "1", "WB product 1", 5.0), (1, "2", "WB product 2", 5.0), (2, "3", "WB product 3", 0.0)]
+
+
+def test_stray_end_tags_are_ignored():
+    page = '</span></div><article></b><h3>T</h3></p></article>'
+    assert H.extract(page, H.ARTICLES) == [(0, "ym-0", "T", 0.0)]
