@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 
 from pricelake.operators import history
-from pricelake.plans import analytics, collection, movers, raw_layer
+from pricelake.plans import analytics, movers, raw_layer
+from pricelake.sources import pages
 
 
 def plan_of(df) -> str:
@@ -36,7 +37,8 @@ def test_no_python_on_executors(spark, sf001, job):
 
 
 def test_only_page_parsing_runs_python(spark, sf001):
-    assert "MapInPandas" in plan_of(collection.page_offer_extraction(spark, sf001))
+    page_rows = spark.read.parquet(f"{sf001}/market_pages.parquet")
+    assert "MapInPandas" in plan_of(pages.extract_offers(page_rows))
 
 
 def test_window_filter_reaches_scan(spark, sf001):
