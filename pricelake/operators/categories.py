@@ -155,44 +155,3 @@ __all__ = [
     "clean_label",
     "daily_category_prices",
 ]
-
-
-def category_price_index(history: DataFrame, products: DataFrame, window_days: int = 30,
-                         accuracy: int = 10_000) -> DataFrame:
-    """Daily price index per cleaned category: 100 x the median, over the
-    category's products observed that day, of each product's daily average
-    price relative to its own median over the trailing ``window_days`` days.
-
-    A value near 100 means prices in the category sit at their recent level;
-    because each product is compared with itself, a category-wide move shows
-    while one product's jump barely moves the median.
-
-    The per-product base is an exact median over at most ``window_days``
-    days.  The range join is keyed on (product, day bucket of ``window_days``)
-    with each earlier point copied into its own and the next bucket, so every
-    product-day meets at most ``2 * window_days`` candidates however long the
-    history.  The category median
-    uses a bounded sketch (``percentile_approx``), since one category-day can
-    hold any number of products.
-    """
-    def bucket(c: str):
-        return F.floor(F.unix_date(F.col(c)) / F.lit(window_days))
-
-    points = history.filter(F.col("avg_price") > 0).select(
-        "product_id", F.col("history_date").alias("d"), F.col("avg_price").cast("double").alias("p")
-    )
-    earlier = points.select(
-        "product_id", F.col("d").alias("d0"), F.col("p").alias("p0"),
-        F.explode(F.array(bucket("d"), bucket("d") + 1)).alias("bucket"),
-    )
-    pairs = points.withColumn("bucket", bucket("d")).join(earlier, ["product_id", "bucket"]).filter(
-        (F.col("d0") <= F.col("d")) & (F.col("d0") > F.date_sub(F.col("d"), window_days))
-    )
-    base = pairs.groupBy("product_id", "d").agg(F.first("p").alias("p"), F.median("p0").alias("base"))
-    rel = base.select("product_id", "d", (F.col("p") / F.col("base")).alias("ratio"))
-    labelled = rel.join(products.select("product_id", clean_label(F.col("category")).alias("category")),
-                        "product_id")
-    return labelled.groupBy("category", F.col("d").alias("index_date")).agg(
-        F.round(F.lit(100.0) * F.percentile_approx("ratio", 0.5, accuracy), 2).alias("price_index"),
-        F.count(F.lit(1)).alias("products"),
-    )
