@@ -8,24 +8,19 @@ repeat; each is encoded once and then read from a table.
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
 
-# A word with the spaces and line ends before it.  Other white space can join the
-# spaces around it, so texts that hold any are encoded whole.
-WORD = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-OTHER_SPACE = re.compile(r"[^\S \n]")
-MOST_WORDS = 800_000
-# Set between words that are encoded in one call.  A word that starts with a sign could join the bar before it.
-BAR = " |"
-JOINS_BAR = re.compile(r"[^ \nA-Za-z]")
+MOST_WORDS = 1_500_000
 
 
 class WordTable:
-    """Encodes texts with one tokenizer file; holds at most ``MOST_WORDS`` words."""
+    """Encodes texts with one tokenizer file; holds at most ``MOST_WORDS`` words.
+
+    A key is a word with the space before it left out, or with the line end
+    before it left in.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -33,41 +28,51 @@ class WordTable:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
-        bar = self._encoded(BAR)
-        self.bar = int(bar[0]) if len(bar) == 1 else None
+        self.tails: dict[str, bytes] = {}
 
-    def _encoded(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+    def _encoded(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def _learn(self, words: set[str]) -> None:
-        """Encode new words: in one call with a bar after each, which no tokenizer joins to them."""
-        joined = [w for w in words if self.bar is not None and "|" not in w and JOINS_BAR.match(w) is None]
-        if joined:
-            ids = self._encoded("".join([w + BAR for w in joined]))
-            ends = np.flatnonzero(ids == self.bar).tolist()
-            raw, start = ids.tobytes(), 0
-            if len(ends) == len(joined):
-                for word, stop in zip(joined, ends):
+        # Letters and digits never join the stops after them: such a word is its core and its tail.
+        tailed = {w: core for w in words if (core := w.rstrip(".,")) != w and core.isalnum()}
+        plain = words.difference(tailed).union(tailed.values()).difference(self.known)
+        # A word of letters is one piece of a text, so many are encoded in one call and told apart by piece.
+        letters = [w for w in plain if w.isalpha()]
+        if letters:
+            found = self.tokenizer.encode(" " + " ".join(letters), add_special_tokens=False)
+            pieces = np.array(found.word_ids)
+            starts = np.flatnonzero(np.diff(pieces, prepend=-1)).tolist()
+            if len(starts) == len(letters):
+                raw = np.array(found.ids, "<u4").tobytes()
+                for word, start, stop in zip(letters, starts, [*starts[1:], len(pieces)]):
                     self.known[word] = raw[4 * start : 4 * stop]
-                    start = stop + 1
-        for word in words.difference(self.known):
-            self.known[word] = self._encoded(word).tobytes()
+        others = list(plain.difference(self.known))
+        found = self.tokenizer.encode_batch_fast([w if w[0] == "\n" else " " + w for w in others], add_special_tokens=False)
+        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(others, found))
+        for word, core in tailed.items():
+            tail = word[len(core) :]
+            if tail not in self.tails:
+                self.tails[tail] = self._encoded(tail)
+            self.known[word] = self.known[core] + self.tails[tail]
 
     def ids(self, text: str | None, end: int) -> bytes:
         """Ids of ``text`` (null: none) and ``end``, as little-endian unsigned 32-bit integers."""
-        text = text or ""
-        last = end.to_bytes(4, "little")
-        if OTHER_SPACE.search(text):
-            return self._encoded(text).tobytes() + last
-        words = WORD.findall(text)
-        known = self.known
+        text, last = text or "", end.to_bytes(4, "little")
+        words = text.replace("\n", " \n").split(" ")
+        # Runs of white space, other white space and spaces at the ends can join: such texts are encoded whole.
+        if (len(words) != len(text.split()) or "  " in text or " \n" in text or "\n " in text or "\n\n" in text
+                or text[0] in " \n" or text[-1] in " \n"):
+            return self._encoded(text) + last
+        first, known = self._encoded(words[0]), self.known
+        del words[0]
         try:
-            return b"".join([known[w] for w in words]) + last
+            return first + b"".join([known[w] for w in words]) + last
         except KeyError:
             if len(known) > MOST_WORDS:
                 known.clear()
             self._learn(set(words).difference(known))
-            return b"".join([known[w] for w in words]) + last
+            return first + b"".join([known[w] for w in words]) + last
 
 
 @lru_cache(maxsize=2)
