@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake import session
-from pricelake.llm import packing, simhash, token_files
+from pricelake.llm import languages, packing, simhash, token_files, toxicity
 from pricelake.sources.tables import read_table
 
 
@@ -31,6 +31,25 @@ def token_file_index(spark: SparkSession, sf_dir: str, tokenizers: str | None =
     return token_files.read_documents(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def _fold(folds: int) -> Column:
+    """The fold of a document, from its id alone."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which language is each document in?  Learnt from four fifths of the documents; the last fifth is held out."""
+    docs = read_table(spark, sf_dir, "documents")
+    found = languages.identify_languages(docs, languages.learn_languages(docs, _fold(5) != 0))
+    return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely is each document toxic?  Learnt from three quarters of the labels; the last quarter is held out."""
+    docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    found = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels, _fold(4) != 2))
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents are near copies of one another, by fingerprints of 3-word shingles?"""
     found = simhash.near_duplicates(read_table(spark, sf_dir, "documents"), shingle=3, radius=3)
