@@ -15,7 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake import session
-from pricelake.llm import languages, packing, simhash, token_files, toxicity
+from pricelake.llm import (
+    contamination,
+    languages,
+    packing,
+    quality,
+    sentences,
+    simhash,
+    token_files,
+    toxicity,
+)
 from pricelake.sources.tables import read_table
 
 
@@ -61,3 +70,24 @@ def packed_sequences(spark: SparkSession, sf_dir: str, tokenizers: str | None =
     pieces = packing.pack_documents(
         read_table(spark, sf_dir, "documents"), _tokenizer("word_bpe_49k.json", tokenizers), end=1, size=2048)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, and how many of their words lie in them?"""
+    found = contamination.contaminated_documents(
+        read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"), window=13)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        F.expr("n_hit > 0 and 20 * n_hit >= n_words").alias("contaminated"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents pass the quality rules of their language and source?"""
+    return quality.judge_quality(read_table(spark, sf_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def repeated_sentence_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document once passages that stand elsewhere are removed by sentence?"""
+    return sentences.remove_repeated_spans(read_table(spark, sf_dir, "documents"))
