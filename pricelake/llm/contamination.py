@@ -58,17 +58,8 @@ def _found_shingles(texts: DataFrame, wanted: DataFrame, sizes: list[int]) -> Da
     return found.select("text_key", "n_words", "place", "shingle").distinct()
 
 
-def contaminated_documents(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFrame:
-    """``doc_id, n_words, n_hit, items`` for every row of ``docs`` (doc_id, text).
-
-    ``n_hit`` counts the words inside any occurrence of a window of ``window``
-    words of an item (item_id, text); shorter items are one window.  ``items``
-    lists the ids, as text in ascending order, of the items with occurrences.
-    Null and empty texts have no words.  Items without words or id never
-    count, items that repeat an id count once.  Equal texts are searched once
-    and each get the result; other columns are ignored.
-    """
-    prepare(docs.sparkSession)
+def _by_text(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """``text_key, n_text_words, n_hit, items`` of each distinct text that holds a window of an item."""
     parts = stored(item_windows(items, window), "benchmark-windows")
     wanted = stored(parts.select("shingle", "shingle_size").distinct(), "benchmark-shingles")
     sizes = sorted(r[0] for r in wanted.select("shingle_size").distinct().collect()) or [SHINGLE]
@@ -83,22 +74,44 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, window: int = 13)
     )
     places = (
         found.join(rarest, "shingle").withColumn("start", F.col("place") - F.col("at"))
-        .filter("start >= 0 and start + length <= n_words").select("text_key", "start", "window", "length", "needed")
+        .filter("start >= 0 and start + length <= n_words").select("text_key", "n_words", "start", "window", "length", "needed")
     )
     checked = places.join(windows.select("window", "at", "shingle"), "window").withColumn("place", F.col("start") + F.col("at"))
     held = stored(
         checked.join(found.select("text_key", "place", "shingle"), ["text_key", "place", "shingle"])
-        .groupBy("text_key", "start", "window", "length", "needed").agg(F.count("*").alias("n")).filter("n = needed"), "found-windows")
+        .groupBy("text_key", "n_words", "start", "window", "length", "needed").agg(F.count("*").alias("n")).filter("n = needed"), "found-windows")
 
     hit = (
-        held.select("text_key", F.explode(F.expr("sequence(start, start + length - 1)")).alias("word")).distinct()
-        .groupBy("text_key").agg(F.count("*").alias("n_hit"))
+        held.select("text_key", "n_words", F.explode(F.expr("sequence(start, start + length - 1)")).alias("word")).distinct()
+        .groupBy("text_key", F.col("n_words").alias("n_text_words")).agg(F.count("*").alias("n_hit"))
     )
     named = (
         held.select("text_key", "window").distinct().join(parts.select("item_id", "window").distinct(), "window")
         .groupBy("text_key").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
     )
+    return hit.join(named, "text_key")
+
+
+def contaminated_documents(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFrame:
+    """``doc_id, n_words, n_hit, items`` for every row of ``docs`` (doc_id, text).
+
+    ``n_hit`` counts the words inside any occurrence of a window of ``window``
+    words of an item (item_id, text); shorter items are one window.  ``items``
+    lists the ids, as text in ascending order, of the items with occurrences.
+    Null and empty texts have no words.  Items without words or id never
+    count, items that repeat an id count once.  Equal texts are searched once
+    and each get the result; other columns are ignored.
+    """
+    prepare(docs.sparkSession)
     per_document = docs.select("doc_id", F.md5(F.col("text").cast("binary")).alias("text_key"), F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
-    return per_document.join(hit.join(named, "text_key"), "text_key", "left").select(
+    return per_document.join(_by_text(docs, items, window), "text_key", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+
+
+def without_contaminated(docs: DataFrame, items: DataFrame, window: int = 13, most: float = 0.05) -> DataFrame:
+    """``docs`` without the texts of which at least the share ``most`` of words lies in windows of items; all columns stay."""
+    prepare(docs.sparkSession)
+    held = _by_text(docs, items, window).filter(F.col("n_hit") >= most * F.col("n_text_words")).select(F.col("text_key").alias("_text_key"))
+    keyed = docs.withColumn("_text_key", F.md5(F.col("text").cast("binary")))
+    return keyed.join(held, "_text_key", "left_anti").select(*docs.columns)

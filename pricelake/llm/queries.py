@@ -22,6 +22,7 @@ from pricelake.llm import (
     quality,
     sentences,
     simhash,
+    suffixes,
     token_files,
     toxicity,
 )
@@ -91,3 +92,9 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_sentence_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document once passages that stand elsewhere are removed by sentence?"""
     return sentences.remove_repeated_spans(read_table(spark, sf_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document is left without the 50-byte strings that earlier documents hold?"""
+    found = suffixes.remove_repeats(read_table(spark, sf_dir, "documents"), length=50)
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

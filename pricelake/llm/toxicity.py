@@ -176,16 +176,21 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, most: int
     return ToxicityModel({w: float(weights @ (1, g)) for w, g in gains.items()}, float(weights[0]), changes)
 
 
+def _tagged(model: ToxicityModel, text: str | None) -> tuple[list[bytes], list[int], list[float], float]:
+    """Words of a text, the places of those with evidence, their chances to be toxic, and the text's score."""
+    known, words = model.emissions, words_of(text)
+    places = [k for k, w in enumerate(words) if w in known]
+    chances = model.marginals(places, [known[words[k]] for k in places], len(words)) if places else []
+    return words, places, chances, float(1 - np.prod([1 - p for p in chances]))
+
+
 def _scored(model: ToxicityModel) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = model.emissions
         for batch in batches:
             scores, spans = [], []
             for text in batch.column(1).to_pylist():
-                words = words_of(text)
-                places = [k for k, w in enumerate(words) if w in known]
-                chances = model.marginals(places, [known[words[k]] for k in places], len(words)) if places else []
-                scores.append(float(1 - np.prod([1 - p for p in chances])))
+                words, places, chances, score = _tagged(model, text)
+                scores.append(score)
                 own: list[dict] = []
                 for k in (k for k, p in zip(places, chances) if p >= 0.5):
                     word = words[k].decode("utf-8", "replace")
@@ -210,3 +215,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     prepare(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(_scored(model), RESULT)
+
+
+def _clean_rows(model: ToxicityModel, column: int, least: float) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([_tagged(model, text)[3] < least for text in batch.column(column).to_pylist()], pa.bool_()))
+
+    return run
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, least: float = 0.3) -> DataFrame:
+    """``docs`` without the texts that score at least ``least``; all columns stay, null texts are kept."""
+    prepare(docs.sparkSession)
+    return docs.mapInArrow(_clean_rows(model, docs.columns.index("text"), least), docs.schema)
