@@ -172,9 +172,20 @@ def _repeated(table: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_rows(["block", "bucket", "anchors"], rows, [pa.int64(), pa.int32(), pa.binary()])])
 
 
+def _asked(pieces: int, packed: bytes) -> tuple[np.ndarray, np.ndarray, bytes]:
+    """Lengths of the stretches a block asks about, the smallest document of each, and their text."""
+    import zstandard
+
+    data = zstandard.ZstdDecompressor().decompress(packed)
+    return np.frombuffer(data, np.uint8, pieces), np.frombuffer(data, np.int64, pieces, pieces), data[9 * pieces :]
+
+
 def _stretches(length: int, buckets: int) -> Callable:
     """Text around repeated anchors: each distinct stretch of a block once, by shard, and where it stands."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import zstandard
+
+        press = zstandard.ZstdCompressor(3)
         for batch in batches:
             for block, doc_ids, sizes, data, found in zip(*[c.to_pylist() for c in batch.columns]):
                 own = Block(doc_ids, sizes, data)
@@ -200,24 +211,45 @@ def _stretches(length: int, buckets: int) -> Callable:
                         elif d < lowest[k]:
                             lowest[k] = d
                         which.append(k)
-                    rows.append((int(bucket[a]), block, b"".join(known), np.fromiter(map(len, known), np.uint8, len(known)).tobytes(),
-                                 np.array(lowest, np.int64).tobytes(), start[a:b].tobytes(),
-                                 np.array(which, np.int32).tobytes()))
-                yield _rows(["bucket", "block", "pieces", "lengths", "lowest", "starts", "which"], rows, [pa.int32(), pa.int64(), *[pa.binary()] * 5])
+                    asked = [np.fromiter(map(len, known), np.uint8, len(known)), np.array(lowest, np.int64), *known]
+                    where = [start[a:b].astype(np.int64), np.array(which, np.int32)]
+                    rows.append((int(bucket[a]), block, len(known), press.compress(b"".join(asked)), press.compress(b"".join(where))))
+                yield _rows(["bucket", "block", "pieces", "asked", "places"], rows, [pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary()])
 
     return run
 
 
+def _smallest_owner(pieces: list[bytes], lowest: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Strings of all pieces by number, in suffix order, and the smallest document that holds each."""
+    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    text = np.append(np.frombuffer(b"\0".join(pieces), np.uint8).astype(np.uint16) + 1, 0).astype(np.uint16)
+    begins = np.cumsum(sizes + 1) - sizes - 1
+    text[begins[1:] - 1] = 0
+    strings = sizes - length + 1
+    # -1 marks suffixes that reach over the end of their piece.
+    number = np.full(len(text), -1, np.int64)
+    number[np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings) + np.repeat(begins, strings)] = np.arange(strings.sum())
+    order = sorted_suffixes(text, length)
+    order = order[number[order] >= 0]
+    same = np.ones(len(order) - 1, bool)
+    packed = np.ndarray((len(text) - 3,), "<u8", text.tobytes(), strides=(2,))
+    for k in [*range(0, length - 4, 4), length - 4]:
+        same &= packed[order[1:] + k] == packed[order[:-1] + k]
+    group = np.flatnonzero(np.append(True, ~same))
+    least = np.minimum.reduceat(np.repeat(lowest, strings)[number[order]], group)
+    return number[order], np.repeat(least, np.diff(np.append(group, len(order))))
+
+
 def _owners(length: int) -> Callable:
     """Sort the suffixes of a shard; answer each block which of its strings start in a smaller document."""
     def run(table: pa.Table) -> pa.Table:
         known: dict[bytes, int] = {}
         lowest: list[int] = []
         asked = []
-        for block, pieces, lengths, ids in zip(*[table[c].to_pylist() for c in ("block", "pieces", "lengths", "lowest")]):
+        for block, *packed in zip(*[table[c].to_pylist() for c in ("block", "pieces", "asked")]):
+            lengths, own, pieces = _asked(*packed)
             at, which = 0, []
-            own = np.frombuffer(ids, np.int64)
-            for n, doc in zip(lengths, own.tolist()):
+            for n, doc in zip(lengths.tolist(), own.tolist()):
                 k = known.setdefault(pieces[at : at + n], len(lowest))
                 if k == len(lowest):
                     lowest.append(doc)
@@ -227,43 +259,41 @@ def _owners(length: int) -> Callable:
                 at += n
             asked.append((block, np.array(which), own))
         sizes = np.fromiter(map(len, known), np.int64, len(known))
-        text = np.append(np.frombuffer(b"\0".join(known), np.uint8).astype(np.uint16) + 1, 0).astype(np.uint16)
-        begins = np.cumsum(sizes + 1) - sizes - 1
-        text[begins[1:] - 1] = 0
-        strings = sizes - length + 1
+        lows, strings = np.array(lowest, np.int64), sizes - length + 1
         first = np.cumsum(strings) - strings
-        # Number every string; -1 marks suffixes that reach over the end of their piece.
-        number = np.full(len(text), -1, np.int64)
-        places = np.arange(strings.sum()) - np.repeat(first, strings) + np.repeat(begins, strings)
-        number[places] = np.arange(len(places))
-        order = sorted_suffixes(text, length)
-        order = order[number[order] >= 0]
-        same = np.ones(max(len(order) - 1, 0), bool)
-        packed = np.ndarray((len(text) - 3,), "<u8", text.tobytes(), strides=(2,))
-        for k in [*range(0, length - 4, 4), length - 4]:
-            same &= packed[order[1:] + k] == packed[order[:-1] + k]
-        group = np.flatnonzero(np.append(True, ~same))
-        owner = np.empty(len(order), np.int64)
-        lows = np.repeat(np.array(lowest, np.int64), strings)[number[order]]
-        owner[number[order]] = np.repeat(np.minimum.reduceat(lows, group), np.diff(np.append(group, len(order))))
+        owner = np.repeat(lows, strings)
+        # Equal stretches are one by now.  One left alone with its anchor has no string in common with any other.
+        raw = b"".join(known)
+        anchor = np.concatenate([_anchors(np.frombuffer(raw, np.uint8)[a : a + CHUNK + length - 1], length) for a in range(0, len(raw) - length + 1, CHUNK)])[np.cumsum(sizes) - sizes]
+        _, group, many = np.unique(anchor, return_inverse=True, return_counts=True)
+        joint = np.flatnonzero(many[group] > 1)
+        if len(joint):
+            pieces = list(known)
+            number, owners = _smallest_owner([pieces[k] for k in joint.tolist()], lows[joint], length)
+            at = np.arange(len(number)) - np.repeat(np.cumsum(strings[joint]) - strings[joint], strings[joint]) + np.repeat(first[joint], strings[joint])
+            owner[at[number]] = owners
         rows = []
         for block, which, own in asked:
             n = strings[which]
             at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first[which], n)
-            rows.append((block, table["bucket"][0].as_py(), np.packbits(owner[at] < np.repeat(own, n)).tobytes()))
-        return pa.Table.from_batches([_rows(["block", "bucket", "bits"], rows, [pa.int64(), pa.int32(), pa.binary()])])
+            rows.append((block, table["bucket"][0].as_py(), sizes[which].astype(np.uint8).tobytes(), np.packbits(owner[at] < np.repeat(own, n)).tobytes()))
+        return pa.Table.from_batches([_rows(["block", "bucket", "lengths", "bits"], rows, [pa.int64(), pa.int32(), pa.binary(), pa.binary()])])
 
     return run
 
 
 def _removed_bytes(own: Block, answers: list[dict] | None, length: int) -> np.ndarray:
     """Whether each byte of a block goes, from the shards' answers."""
+    import zstandard
+
     owner = np.repeat(own.ids, own.sizes)
     edges = np.zeros(len(own.text) + 1, np.int64)
     for answer in answers or ():
-        n = np.frombuffer(answer["lengths"], np.uint8).astype(np.int64) - length + 1
-        lowest, which = np.frombuffer(answer["lowest"], np.int64), np.frombuffer(answer["which"], np.int32)
-        starts = np.frombuffer(answer["starts"], np.int64)
+        places = zstandard.ZstdDecompressor().decompress(answer["places"])
+        starts, which = np.frombuffer(places, np.int64, len(places) // 12), np.frombuffer(places, np.int32, len(places) // 12, len(places) // 12 * 8)
+        lengths = np.frombuffer(answer["lengths"], np.uint8)
+        n, lowest = lengths.astype(np.int64) - length + 1, np.full(len(lengths), NO_ID)
+        np.minimum.at(lowest, which, owner[starts])
         bits = np.unpackbits(np.frombuffer(answer["bits"], np.uint8), count=int(n.sum())).view(bool)
         first, many = (np.cumsum(n) - n)[which], n[which]
         step = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
@@ -320,11 +350,11 @@ def _answered(docs: DataFrame, length: int, block_bytes: int) -> DataFrame:
     repeated = anchors.groupBy("bucket").applyInArrow(_repeated, "block long, bucket int, anchors binary")
     asked = repeated.groupBy("block").agg(F.collect_list(F.struct("bucket", "anchors")).alias("found"))
     stretches = stored(texts.join(asked, "block").select("block", "doc_ids", "sizes", "data", "found").mapInArrow(
-        _stretches(length, buckets), "bucket int, block long, pieces binary, lengths binary, lowest binary, starts binary, which binary"), "stretches")
-    answers = stretches.select("bucket", "block", "pieces", "lengths", "lowest").groupBy("bucket").applyInArrow(
-        _owners(length), "block long, bucket int, bits binary")
-    placed = answers.join(stretches.drop("pieces"), ["block", "bucket"]).groupBy("block").agg(
-        F.collect_list(F.struct("lengths", "lowest", "starts", "which", "bits")).alias("answers"))
+        _stretches(length, buckets), "bucket int, block long, pieces int, asked binary, places binary"), "stretches", "none")
+    answers = stretches.select("bucket", "block", "pieces", "asked").groupBy("bucket").applyInArrow(
+        _owners(length), "block long, bucket int, lengths binary, bits binary")
+    placed = answers.join(stretches.select("block", "bucket", "places"), ["block", "bucket"]).groupBy("block").agg(
+        F.collect_list(F.struct("lengths", "places", "bits")).alias("answers"))
     return blocks.join(placed, "block", "left").select("doc_ids", "sizes", "data", "others", "answers")
 
 
