@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 
 from pricelake.llm.running import prepare, stored
 
-# Short notices of common licences, by SPDX identifier.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License, CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0, Creative Commons Attribution NonCommercial 4.0",
-    "GPL-3.0": "This program is licensed under the GNU General Public License, version 3",
-    "LGPL-3.0": "This library is licensed under the GNU Lesser General Public License, version 3",
-    "MIT": "Released under the MIT License. Permission is hereby granted, free of charge, to any person obtaining a copy",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-}
+# Usual notices of common licences, by SPDX identifier.
+TEMPLATES = [
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
+    ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3"),
+    ("MIT", "Released under the MIT License"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+]
 NOTICE = r"(?i)licen[cs]e|permission is hereby granted|redistribution and use"
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
 LEAST_COSINE = 0.5
@@ -45,15 +48,15 @@ def notice_licenses(notices: DataFrame, least: float = LEAST_COSINE) -> DataFram
     spark = notices.sparkSession
     own = notices.groupBy("notice").agg(F.count("*").alias("times"))
     terms = own.select("notice", "times", F.explode(_terms(F.col("notice"))).alias("term")).groupBy("notice", "times", "term").agg(F.count("*").alias("n"))
-    templates = spark.createDataFrame(list(TEMPLATES.items()), "license string, text string")
-    wanted = templates.select("license", F.explode(_terms(F.col("text"))).alias("term")).groupBy("license", "term").agg(F.count("*").alias("n"))
+    templates = spark.createDataFrame(TEMPLATES, "license string, template string")
+    wanted = templates.select("template", F.explode(_terms(F.col("template"))).alias("term")).groupBy("template", "term").agg(F.count("*").alias("n"))
     seen = terms.select("term", "times").union(wanted.select("term", F.lit(1)))
     total = own.agg((F.coalesce(F.sum("times"), F.lit(0)) + len(TEMPLATES)).alias("total"))
     rarity = seen.groupBy("term").agg(F.sum("times").alias("times")).join(F.broadcast(total)).select(
         "term", (F.log((1 + F.col("total")) / (1 + F.col("times"))) + 1).alias("idf"))
     cosine = (
-        _weights(terms, rarity, "notice").join(F.broadcast(_weights(wanted, rarity, "license").withColumnRenamed("weight", "of_template")), "term")
-        .groupBy("notice", "license").agg(F.sum(F.col("weight") * F.col("of_template")).alias("cosine"))
+        _weights(terms, rarity, "notice").join(F.broadcast(_weights(wanted, rarity, "template").withColumnRenamed("weight", "of_template")), "term")
+        .groupBy("notice", "template").agg(F.sum(F.col("weight") * F.col("of_template")).alias("cosine")).join(F.broadcast(templates), "template")
     )
     # Of equal cosines the licence last in the alphabet counts.
     best = cosine.groupBy("notice").agg(F.max(F.struct("cosine", "license")).alias("best"))

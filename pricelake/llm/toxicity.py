@@ -18,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.llm.running import prepare
+from pricelake.llm.running import prepare, stored
 
 SAMPLE_DOCUMENTS = 20_000
 # Gain in log-likelihood over the base rate from which a word counts as toxic: far beyond chance for any vocabulary.
 MARKER_GAIN = 14.0
 SIDE = 4
+WINDOWS = 3
 
 # Bytes that part words: ASCII but letters and digits.
 PARTING = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
@@ -89,7 +90,7 @@ class ToxicityModel:
         return out[::-1]
 
 
-def fit_chain(evidence: np.ndarray, toxic: np.ndarray, rounds: int = 300) -> tuple[np.ndarray, np.ndarray]:
+def fit_chain(evidence: np.ndarray, toxic: np.ndarray, rounds: int = 200) -> tuple[np.ndarray, np.ndarray]:
     """Maximum-likelihood weights of a two-tag chain over windows of words.
 
     ``evidence`` and ``toxic`` are (windows x words).  Returns the weights of
@@ -131,7 +132,7 @@ def _windows(gains: dict[bytes, float]) -> Callable:
             for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 values = [gains.get(w, 0.0) for w in words_of(text)]
                 padded = [0.0] * SIDE + values + [0.0] * SIDE
-                places = [k for k, v in enumerate(values) if v][:8] or ([len(values) // 2] if values else [])
+                places = [k for k, v in enumerate(values) if v][:WINDOWS] or ([len(values) // 2] if values else [])
                 rows += [(toxic, padded[k : k + 2 * SIDE + 1]) for k in places]
             if rows:
                 yield pa.RecordBatch.from_arrays(
@@ -145,7 +146,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, most: int
 
     The sample is the labels with the smallest hashed ids.  Spark counts the
     contexts of its words; the driver gets the words with evidence and at most
-    eight windows a document, so what it holds is bounded by the sample.  Null
+    ``WINDOWS`` windows a document, so what it holds is bounded by the sample.  Null
     labels and repeated label rows are left out.  Without a toxic and a clean
     document no word has evidence and every score is 0.
     """
@@ -157,7 +158,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, most: int
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text")
     # A near copy repeats a word in its old context, which counts once.
     contexts = sample.mapInArrow(_contexts, "word binary, before long, toxic int").groupBy("word", "before").agg(F.avg("toxic").alias("toxic"))
-    counts = contexts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all"))
+    counts = stored(contexts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all")), "toxic-words")
     totals = counts.agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all")).first()
     base = (totals["toxic"] or 0) / max(totals["all"] or 0, 1)
     if not 0 < base < 1:
