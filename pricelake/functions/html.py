@@ -13,15 +13,17 @@ offer elements in document order are read.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import Callable
 
+# The void elements of the HTML standard.
 VOID_TAGS = frozenset({
-    "area", "base", "br", "col", "embed", "hr", "img", "input", "keygen", "link", "menuitem",
-    "meta", "param", "source", "track", "wbr", "basefont", "bgsound", "command", "frame",
-    "image", "isindex", "nextid", "spacer",
+    "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr",
 })
+# A tag that the end of the text cuts off.
+CUT_TAG = re.compile(r"<[/!a-zA-Z][^<>]*\Z")
 # Text inside these elements is code, not page text.
 HIDDEN_TEXT_TAGS = frozenset({"script", "style", "template"})
 
@@ -49,18 +51,15 @@ class Node:
     def first(self, pred: Callable[["Node"], bool]) -> "Node | None":
         return next((n for n in self.descendants() if pred(n)), None)
 
-    def _ordered_strings(self):
-        out = []
-
-        def walk(node: "Node", hidden: bool):
-            hidden = hidden or node.tag in HIDDEN_TEXT_TAGS
-            for child in node.children:
-                if isinstance(child, Node):
-                    walk(child, hidden)
-                elif not hidden:
-                    out.append(child)
-
-        walk(self, False)
+    def _ordered_strings(self) -> list[str]:
+        """Text nodes below this element in document order, code aside."""
+        out, waiting = [], [self]
+        while waiting:
+            item = waiting.pop()
+            if isinstance(item, str):
+                out.append(item)
+            elif item.tag not in HIDDEN_TEXT_TAGS:
+                waiting.extend(reversed(item.children))
         return out
 
     def text_stripped(self) -> str:
@@ -112,13 +111,18 @@ class _Builder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        self.stack[-1].children.append(data)
+        # The parser delivers one text in pieces around signs such as a bare "<".
+        siblings = self.stack[-1].children
+        if siblings and isinstance(siblings[-1], str):
+            siblings[-1] += data
+        else:
+            siblings.append(data)
 
 
 def find_offers(html: str, profile: Profile, limit: int) -> list[Node]:
     """The first ``limit`` offer elements of a page, in document order."""
     builder = _Builder(profile, limit)
-    builder.feed(html)
+    builder.feed(CUT_TAG.sub("", html))
     builder.close()
     return builder.offers
 

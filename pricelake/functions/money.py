@@ -23,6 +23,11 @@ from pricelake.schemas import MONEY
 CENT = Decimal("0.01")
 
 
+def double_to_cents(x: Column) -> Column:
+    """A double of any size rounded to 2 places by its exact binary value, ties to even."""
+    return F.call_function("format_number", x.cast("double"), F.lit("0.00")).try_cast("double")
+
+
 def cents_from_double(x: Column, dtype: T.DecimalType = MONEY) -> Column:
     """Round a double to 2 places by its exact binary value, ties to even.
 

@@ -1,28 +1,6 @@
 -- Notification text of every product whose latest move reached 15 percent (DuckDB).
 WITH changes AS (
-WITH ranked AS (
-    SELECT product_id, price_rub,
-           row_number() OVER (PARTITION BY product_id
-                              ORDER BY collected_at DESC, price_id DESC) AS rn
-    FROM prices
-), pairs AS (
-    SELECT product_id,
-           max(CASE WHEN rn = 1 THEN price_rub END) AS price_latest,
-           max(CASE WHEN rn = 2 THEN price_rub END) AS price_prev
-    FROM ranked WHERE rn <= 2 GROUP BY product_id
-), cents AS (
-    SELECT product_id, price_latest, price_prev,
-           CAST(round(price_latest * 100) AS HUGEINT) - CAST(round(price_prev * 100) AS HUGEINT) AS d,
-           CAST(round(price_prev * 100) AS HUGEINT) AS p
-    FROM pairs WHERE price_latest IS NOT NULL AND price_prev IS NOT NULL
-)
-SELECT c.product_id, pr.external_id, pr.name, pr.brand, pr.category, pr.source,
-       c.price_latest, c.price_prev,
-       CAST(c.price_latest - c.price_prev AS DECIMAL(13, 2)) AS price_delta,
-       CASE WHEN c.p <> 0 THEN CAST(
-           CAST(sign(c.d) * sign(c.p) * ((20000 * abs(c.d) + abs(c.p)) // (2 * abs(c.p))) AS DECIMAL(20, 0))
-           * CAST(0.01 AS DECIMAL(3, 2)) AS DECIMAL(20, 2)) END AS change_pct
-FROM cents c JOIN products pr USING (product_id)
+    SELECT c.*, p.external_id FROM {price_changes} c JOIN products p USING (product_id)
 ), alerts AS (
     SELECT * FROM changes WHERE abs(change_pct) >= 15
 )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.functions.money import cents_from_double
+from pricelake.functions.money import double_to_cents
 
 ROUBLE = "RUB"
 
@@ -33,7 +33,7 @@ def _rate_table(rates: DataFrame, base: str) -> DataFrame:
 
 
 def _round_cents(x: Column) -> Column:
-    return cents_from_double(x).cast("double")
+    return double_to_cents(x)
 
 
 def convert_to_rub(offers: DataFrame, rates: DataFrame, base: str = ROUBLE,

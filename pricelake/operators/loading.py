@@ -74,17 +74,17 @@ def upsert_products(existing: DataFrame, incoming: DataFrame, load_time: dt.date
 
 def price_loadable(staged: DataFrame) -> Column:
     """Rows that become observations: name, source and price present, and the
-    price below 10^10 in absolute value once rounded to cents, so that it
-    fits DECIMAL(12,2)."""
+    price, as offered and in roubles, below 10^10 in absolute value once
+    rounded to cents, so that both fit DECIMAL(12,2)."""
     return (
         F.col("name").isNotNull() & F.col("source").isNotNull() & F.col("price").isNotNull()
         & (F.abs(F.col("price")) < F.lit(float(PRICE_LIMIT)))
-        & ~price_out_of_range(F.col("price"))
+        & ~price_out_of_range(F.col("price")) & ~price_out_of_range(F.coalesce("price_rub", "price"))
     )
 
 
 def observations(staged: DataFrame, products: DataFrame, load_time: dt.datetime) -> DataFrame:
-    """One observation per loadable staged row, resolved to its product id.
+    """One observation, still without a ``price_id``, per loadable staged row, resolved to its product id.
 
     Prices are rounded to cents like Python's ``round``; the collection time
     is the file's time parsed as UTC, or ``load_time``; the payload keeps the
@@ -100,7 +100,6 @@ def observations(staged: DataFrame, products: DataFrame, load_time: dt.datetime)
     collected = F.coalesce(parse_iso_time(F.col("_collected_at")), F.lit(load_time).cast("timestamp"))
     return resolved.select(
         "external_id", "source",
-        stable_id(F.lit("price"), F.col("product_id"), collected).alias("price_id"),
         "product_id",
         cents_from_double(F.col("price")).alias("price"),
         cents_from_double(F.coalesce(F.col("price_rub"), F.col("price"))).alias("price_rub"),
@@ -112,18 +111,26 @@ def observations(staged: DataFrame, products: DataFrame, load_time: dt.datetime)
     )
 
 
+def number_observations(new_obs: DataFrame, stored: DataFrame) -> DataFrame:
+    """Adds ``price_id``: unique, above every stored one, and close together for rows of one task."""
+    top = stored.agg(F.max("price_id")).first()[0] or 0
+    return new_obs.withColumn("price_id", F.lit(top).cast("long") + 1 + F.monotonically_increasing_id())
+
+
 def mark_stored(new_obs: DataFrame, stored: DataFrame) -> DataFrame:
     """Adds ``_stored``: whether the observation's (product_id, collected_at) is already stored.
 
-    The stored side is limited to the time span of the batch (two scalars
-    computed first), so the filter reaches the Parquet scan and only that
-    span is read and shuffled.
+    The stored side is limited to the batch's days (a short list collected
+    first): their span reaches the Parquet scan, and only rows of those days
+    are shuffled.
     """
-    span = new_obs.agg(F.min("collected_at").alias("lo"), F.max("collected_at").alias("hi")).first()
-    if span is None or span["lo"] is None:
+    days = new_obs.groupBy(F.to_date("collected_at").alias("day")).agg(
+        F.min("collected_at").alias("lo"), F.max("collected_at").alias("hi")).filter("day is not null").collect()
+    if not days:
         return new_obs.withColumn("_stored", F.lit(False))
     recent = (
-        stored.filter(F.col("collected_at").between(F.lit(span["lo"]), F.lit(span["hi"])))
+        stored.filter(F.col("collected_at").between(F.lit(min(d.lo for d in days)), F.lit(max(d.hi for d in days))))
+        .filter(F.to_date("collected_at").isin([d.day for d in days]))
         .select("product_id", "collected_at").distinct().withColumn("_stored", F.lit(True))
     )
     return new_obs.join(recent, ["product_id", "collected_at"], "left").withColumn(

@@ -27,8 +27,11 @@ def conform(records: DataFrame) -> DataFrame:
 
 
 def parse_iso_time(text: Column) -> Column:
-    """ISO-8601 text (with or without fraction and offset) as a UTC timestamp; null if unparseable."""
-    return text.try_cast("timestamp")
+    """ISO-8601 text (with or without fraction and offset) as a UTC timestamp; null if unparseable.
+
+    A time without a date is none: it would read as today's.
+    """
+    return F.when(text.rlike(r"^\s*\d{4}"), text.try_cast("timestamp"))
 
 
 def latest_per_key(records: DataFrame) -> DataFrame:

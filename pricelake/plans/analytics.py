@@ -105,7 +105,10 @@ def current_prices(
     """Dashboard panel: current price of each product matching the filters, newest first."""
     session.prepare(spark)
     chosen = dimension.filter_products(products(spark, data_dir), source, brand, category)
-    return latest.current_prices(_observations_of(prices(spark, data_dir), chosen), chosen)
+    rows = prices(spark, data_dir)
+    if source or brand or category:
+        rows = _observations_of(rows, chosen)
+    return latest.current_prices(rows, chosen)
 
 
 def price_history_series(
@@ -118,8 +121,10 @@ def price_history_series(
     """Dashboard panel: daily history of the products matching the filters."""
     session.prepare(spark)
     chosen = dimension.filter_products(products(spark, data_dir), source, brand, category)
-    obs = _observations_of(prices(spark, data_dir), chosen)
-    return history.history_series(history.daily_rollup(obs), chosen)
+    rows = prices(spark, data_dir)
+    if source or brand or category:
+        rows = _observations_of(rows, chosen)
+    return history.history_series(history.daily_rollup(rows), chosen)
 
 
 def _observations_of(prices_df: DataFrame, chosen: DataFrame) -> DataFrame:

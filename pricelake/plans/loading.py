@@ -21,8 +21,9 @@ from pricelake.sources.warehouse import Warehouse
 DEFAULT_LOAD_TIME = dt.datetime(2024, 5, 30, 0, 0, 0)
 
 
-def _warehouse(spark: SparkSession, data_dir: str, label: str) -> Warehouse:
-    return Warehouse(spark, session.new_run_dir(spark, label), seed_dir=data_dir)
+def _warehouse(spark: SparkSession, data_dir: str, label: str, warehouse: str | None) -> Warehouse:
+    """The tables at ``warehouse``, which later runs continue, or a fresh copy for one run; both start from ``data_dir``."""
+    return Warehouse(spark, warehouse or session.new_run_dir(spark, label), seed_dir=data_dir)
 
 
 def _stage(wh: Warehouse, data_dir: str) -> DataFrame:
@@ -34,23 +35,20 @@ def _stage(wh: Warehouse, data_dir: str) -> DataFrame:
 def load_products(wh: Warehouse, staged: DataFrame, load_time: dt.datetime) -> dict[str, int]:
     """Upsert staged products into a new dimension version; returns insert/update counts.
 
-    The counts and the id-collision check come from one aggregation over the
-    upserted table; a collision fails the load before anything is written.
+    Only new ids are checked for collisions; one fails the load before
+    anything is written.
     """
     existing = wh.read("products", PRODUCTS)
-    upserted = loading.upsert_products(existing, loading.product_rows(staged), load_time).persist()
+    incoming = loading.product_rows(staged)  # one row per key
+    upserted = loading.upsert_products(existing, incoming, load_time).persist()
     try:
-        stats = upserted.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("product_id").alias("ids"),
-            # Staged keys, counted once even where the stored dimension repeats a key.
-            F.count_distinct(F.when(F.col("_change") == "inserted", F.struct(*offers.OFFER_KEY))).alias("inserted"),
-            F.count_distinct(F.when(F.col("_change") == "updated", F.struct(*offers.OFFER_KEY))).alias("updated"),
-        ).first()
-        if stats["rows"] != stats["ids"]:
+        new = F.col("_change") == "inserted"
+        stats = upserted.agg(F.count(F.when(new, 1)).alias("inserted"), F.count_distinct(F.when(new, F.col("product_id"))).alias("ids")).first()
+        taken = upserted.filter(new).select("product_id").join(existing.select("product_id"), "product_id", "left_semi")
+        if stats["inserted"] != stats["ids"] or not taken.isEmpty():
             raise RuntimeError("product id collision: a new key hashed onto an existing id")
         wh.write_version("products", upserted.select(*loading.PRODUCT_COLUMNS))
-        return {"products_inserted": int(stats["inserted"]), "products_updated": int(stats["updated"])}
+        return {"products_inserted": int(stats["inserted"]), "products_updated": incoming.count() - int(stats["inserted"])}
     finally:
         upserted.unpersist()
 
@@ -71,8 +69,9 @@ def append_observations(wh: Warehouse, staged: DataFrame, load_time: dt.datetime
             F.count(F.when(F.col("_stored"), 1)).alias("skipped"),
         ).first()
         if not stats["fresh"]:
-            return flagged.limit(0).drop("_stored"), 0, int(stats["skipped"])
-        batch = wh.append("prices", flagged.filter(~F.col("_stored")).select(*loading.PRICE_COLUMNS))
+            return loading.number_observations(flagged.limit(0).drop("_stored"), stored), 0, int(stats["skipped"])
+        fresh = loading.number_observations(flagged.filter(~F.col("_stored")), stored)
+        batch = wh.append("prices", fresh.select(*loading.PRICE_COLUMNS))
         keys = products.select("product_id", *offers.OFFER_KEY)
         appended = batch.join(keys, "product_id").select(*offers.OFFER_KEY, *loading.PRICE_COLUMNS)
         return appended, int(stats["fresh"]), int(stats["skipped"])
@@ -80,18 +79,20 @@ def append_observations(wh: Warehouse, staged: DataFrame, load_time: dt.datetime
         flagged.unpersist()
 
 
-def upsert_products(spark: SparkSession, data_dir: str, load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+def upsert_products(spark: SparkSession, data_dir: str, load_time: dt.datetime = DEFAULT_LOAD_TIME,
+    warehouse: str | None = None) -> DataFrame:
     """The product dimension after upserting the staged offers."""
     session.prepare(spark)
-    wh = _warehouse(spark, data_dir, "upsert-products")
+    wh = _warehouse(spark, data_dir, "upsert-products", warehouse)
     load_products(wh, _stage(wh, data_dir), load_time)
     return wh.read("products").select(*loading.PRODUCT_COLUMNS)
 
 
-def append_prices(spark: SparkSession, data_dir: str, load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+def append_prices(spark: SparkSession, data_dir: str, load_time: dt.datetime = DEFAULT_LOAD_TIME,
+    warehouse: str | None = None) -> DataFrame:
     """The observations a load appends for the staged offers (already stored ones skipped)."""
     session.prepare(spark)
-    wh = _warehouse(spark, data_dir, "append-prices")
+    wh = _warehouse(spark, data_dir, "append-prices", warehouse)
     staged = _stage(wh, data_dir)
     load_products(wh, staged, load_time)
     appended, _, _ = append_observations(wh, staged, load_time)
@@ -113,10 +114,11 @@ def run_load(wh: Warehouse, staged: DataFrame, load_time: dt.datetime) -> tuple[
     return counts, appended
 
 
-def load_staging(spark: SparkSession, data_dir: str, load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+def load_staging(spark: SparkSession, data_dir: str, load_time: dt.datetime = DEFAULT_LOAD_TIME,
+    warehouse: str | None = None) -> DataFrame:
     """Load job over the staged raw files: one row of counts."""
     session.prepare(spark)
-    wh = _warehouse(spark, data_dir, "load")
+    wh = _warehouse(spark, data_dir, "load", warehouse)
     counts, _ = run_load(wh, _stage(wh, data_dir), load_time)
     cols = ["products_inserted", "products_updated", "prices_appended", "rows_rejected", "prices_skipped"]
     return spark.createDataFrame([tuple(int(counts[c]) for c in cols)], ", ".join(f"{c} bigint" for c in cols))
@@ -141,14 +143,16 @@ def scheduled_run(wh: Warehouse, data_dir: str, as_of: dt.datetime) -> list[tupl
     return report
 
 
-def batch_refresh_run(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+def batch_refresh_run(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_LOAD_TIME,
+    warehouse: str | None = None) -> DataFrame:
     """The scheduled end-to-end run, one row per stage with its row count."""
     session.prepare(spark)
-    wh = _warehouse(spark, data_dir, "batch-run")
+    wh = _warehouse(spark, data_dir, "batch-run", warehouse)
     return spark.createDataFrame(scheduled_run(wh, data_dir, as_of), "stage string, rows bigint")
 
 
-def collect_and_refresh(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+def collect_and_refresh(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_LOAD_TIME,
+    warehouse: str | None = None) -> DataFrame:
     """The whole scheduled cycle from collection on: collect and land every source,
     stage the landed files, load, refresh the newest loaded day and raise alerts.
 
@@ -156,7 +160,7 @@ def collect_and_refresh(spark: SparkSession, data_dir: str, as_of: dt.datetime =
     'history' and 'alerts'.
     """
     session.prepare(spark)
-    wh = _warehouse(spark, data_dir, "cycle")
+    wh = _warehouse(spark, data_dir, "cycle", warehouse)
     landing, report = collection.collect(wh, data_dir, as_of.strftime("%Y-%m-%dT%H:%M:%S+00:00"))
     collected = report.agg(F.sum("offers")).first()[0] or 0
     files = snapshots.read_snapshot_files(spark, landing)

@@ -29,10 +29,9 @@ def delete_products(wh: Warehouse, deleted_ids: DataFrame) -> list[tuple[str, in
         report.append((table, before, before - after, after))
     hist = wh.read_history()
     if hist is not None:
-        touched = hist.join(ids, "product_id", "left_semi").select("history_date").distinct()
-        kept = hist.join(touched, "history_date", "left_semi").join(ids, "product_id", "left_anti")
-        # The rewrite reads the partitions it replaces: cut the lineage first.
-        wh.replace_days(kept.select(*history.HISTORY_COLUMNS).checkpoint())
+        days = [r[0] for r in hist.join(ids, "product_id", "left_semi").select("history_date").distinct().collect()]
+        kept = hist.filter(F.col("history_date").isin(days)).join(ids, "product_id", "left_anti")
+        wh.replace_days(kept.select(*history.HISTORY_COLUMNS), days=days)
     return report
 
 
@@ -45,6 +44,8 @@ def delete_products_cascade(spark: SparkSession, data_dir: str, product_ids: lis
         ids = products_df.filter(F.col("source") == F.lit(DEFAULT_DELETED_SOURCE)).select("product_id")
     else:
         ids = spark.createDataFrame([(int(i),) for i in product_ids], "product_id bigint")
+    if wh.read_history() is None:
+        wh.replace_days(history.daily_rollup(wh.read("prices")).select(*history.HISTORY_COLUMNS))
     report = delete_products(wh, ids)
     return spark.createDataFrame(
         report, "table_name string, rows_before bigint, rows_deleted bigint, rows_after bigint"

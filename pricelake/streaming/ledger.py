@@ -41,9 +41,15 @@ class BatchLedger:
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as the ``batch_id=N`` partition of a table, replacing
-    whatever an earlier attempt of the same batch left there."""
-    df.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch_id={batch_id}")
+    """Write one micro-batch's rows as the ``batch_id=N`` partition of a table.
+
+    What an unfinished attempt of the batch left there is replaced; a finished
+    one stays, since the state it was computed from may have moved on.
+    """
+    spark, folder = df.sparkSession, f"{table_dir.rstrip('/')}/batch_id={batch_id}"
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    if not done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+        df.write.mode("overwrite").parquet(folder)
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:

@@ -19,7 +19,7 @@ from pricelake.functions.money import cents_from_double
 from pricelake.operators import currency, history, loading, offers
 from pricelake.schemas import INGESTION_LOG, PRICE_LIMIT, PRODUCTS, SNAPSHOT_ENVELOPE
 from pricelake.sources import snapshots
-from pricelake.sources.warehouse import BucketedTable, Warehouse
+from pricelake.sources.warehouse import BucketedTable, PartitionedTable, Warehouse
 from pricelake.streaming.ledger import BatchLedger, read_batches, write_batch
 
 OBS_KEY = ["external_id", "source", "collected_at"]
@@ -87,22 +87,17 @@ class SnapshotLoadState:
         self.root = root.rstrip("/")
         self.wh = Warehouse(spark, self.root, seed_dir=seed_dir)
         self.rates = rouble_rates
+        self.stored = PartitionedTable(spark, f"{self.root}/observations", "collected_date")
         self.products = BucketedTable(spark, f"{self.root}/products", offers.OFFER_KEY, buckets)
 
     def seed_products(self) -> None:
         """Start the bucketed dimension from the stored products (once)."""
-        seed = self.wh.read("products", PRODUCTS).select(*loading.PRODUCT_COLUMNS)
+        seed = self.wh.read("products", PRODUCTS).select(*loading.PRODUCT_COLUMNS, F.lit(None).cast("timestamp").alias("seen_at"))
         if not self.products.exists() and not seed.isEmpty():
             self.products.replace(seed)
 
-    @property
-    def obs_dir(self) -> str:
-        return f"{self.root}/observations"
-
-    def observations(self) -> DataFrame | None:
-        if not self.wh._exists(self.obs_dir):
-            return None
-        return self.spark.read.parquet(self.obs_dir)
+    def observations(self, days: list | None = None) -> DataFrame | None:
+        return self.stored.read(days)
 
     def merge_observations(self, recs: DataFrame) -> list:
         """Upsert a batch's observations into the day partitions they fall in;
@@ -116,29 +111,31 @@ class SnapshotLoadState:
         )
         priced = priced.persist()
         days = [r[0] for r in priced.select("collected_date").distinct().collect()]
-        stored = self.observations()
-        both = priced
-        if stored is not None and days:
-            both = stored.filter(F.col("collected_date").isin(*days)).unionByName(priced)
-        merged = keep_greatest_file(both).hint("rebalance", "collected_date").checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("collected_date").parquet(self.obs_dir))
+        stored = self.observations(days)
+        self.stored.replace(keep_greatest_file(priced if stored is None else stored.unionByName(priced)), [])
         priced.unpersist()
         return days
 
     def upsert_products(self, recs: DataFrame, load_time) -> None:
-        """Upsert the batch's newest record per key into the buckets its keys fall in."""
-        incoming = loading.product_rows(offers.latest_per_key(recs))
-        existing = self.products.read_buckets(self.products.touched(incoming))
+        """Upsert the batch's newest record per key into the buckets its keys fall in.
+
+        A record older than the one a product was last updated from is ignored,
+        so a file that arrives late never replaces newer data.
+        """
+        key, newest = offers.OFFER_KEY, offers.latest_per_key(recs)
+        existing = self.products.read_buckets(self.products.touched(newest))
         if existing is None:
-            existing = self.spark.createDataFrame([], PRODUCTS)
-        upserted = loading.upsert_products(existing, incoming, load_time)
-        self.products.replace(upserted.select(*loading.PRODUCT_COLUMNS))
+            existing = self.spark.createDataFrame([], PRODUCTS).withColumn("seen_at", F.lit(None).cast("timestamp"))
+        seen = existing.filter("seen_at is not null").select(*key, "seen_at")
+        fresh = newest.join(seen, key, "left").filter("seen_at is null or seen_at <= collected_at").drop("seen_at")
+        upserted = loading.upsert_products(existing, loading.product_rows(fresh), load_time)
+        times = seen.unionByName(fresh.select(*key, F.col("collected_at").alias("seen_at"))).groupBy(*key).agg(F.max("seen_at").alias("seen_at"))
+        self.products.replace(upserted.select(*loading.PRODUCT_COLUMNS).join(times, key, "left"))
 
     def refresh_history(self, days: list) -> None:
         if not days:
             return
-        obs = self.observations().filter(F.col("collected_date").isin(*days))
+        obs = self.observations(days)
         stored = self.products.read()
         if stored is None:
             return
