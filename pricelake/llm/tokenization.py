@@ -35,14 +35,14 @@ class WordTable:
 
     def _learn(self, words: set[str]) -> None:
         # Letters and digits never join the stops after them: such a word is its core and its tail.
-        tailed = {w: core for w in words if (core := w.rstrip(".,")) != w and core.isalnum()}
+        tailed = {w: core for w in words if w[-1] in ".," and (core := w.rstrip(".,")).isalnum()}
         plain = words.difference(tailed).union(tailed.values()).difference(self.known)
         # A word of letters is one piece of a text, so many are encoded in one call and told apart by piece.
         letters = [w for w in plain if w.isalpha()]
         if letters:
             found = self.tokenizer.encode(" " + " ".join(letters), add_special_tokens=False)
             pieces = np.array(found.word_ids)
-            starts = np.flatnonzero(np.diff(pieces, prepend=-1)).tolist()
+            starts = [0, *(np.flatnonzero(pieces[1:] != pieces[:-1]) + 1).tolist()]
             if len(starts) == len(letters):
                 raw = np.array(found.ids, "<u4").tobytes()
                 for word, start, stop in zip(letters, starts, [*starts[1:], len(pieces)]):
@@ -66,13 +66,15 @@ class WordTable:
             return self._encoded(text) + last
         first, known = self._encoded(words[0]), self.known
         del words[0]
-        try:
-            return first + b"".join([known[w] for w in words]) + last
-        except KeyError:
+        found = list(map(known.get, words))
+        if None in found:
             if len(known) > MOST_WORDS:
                 known.clear()
-            self._learn(set(words).difference(known))
-            return first + b"".join([known[w] for w in words]) + last
+                self._learn(set(words))
+            else:
+                self._learn({word for word, ids in zip(words, found) if ids is None})
+            found = [known[word] if ids is None else ids for word, ids in zip(words, found)]
+        return b"".join([first, *found, last])
 
 
 @lru_cache(maxsize=2)
