@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake import session
-from pricelake.operators import categories, dimension, forecast, history, latest, monitoring, quality
-from pricelake.sources.tables import prices, products
+from pricelake.operators import categories, dimension, forecast, history, latest, monitoring, quality, shops
+from pricelake.sources.tables import prices, products, read_table
 
 # Default as-of time of the windowed reports: the day after the stored sample ends.
 DEFAULT_AS_OF = dt.datetime(2024, 5, 30, 0, 0, 0)
@@ -198,3 +198,9 @@ def category_price_index(spark: SparkSession, data_dir: str, window_days: int =
     return categories.category_price_index(
         history.daily_rollup(prices(spark, data_dir)), products(spark, data_dir), window_days
     )
+
+
+def source_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which shop sells each linked item cheapest, and how far do the shops' prices lie apart?"""
+    session.prepare(spark)
+    return shops.source_price_gaps(read_table(spark, data_dir, "item_links"), products(spark, data_dir), prices(spark, data_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "products", "prices", "offer_snapshots", "offer_csv_rows",
-    "market_pages", "rate_responses", "currency_rates",
+    "market_pages", "rate_responses", "currency_rates", "item_links",
 ]
 
 
