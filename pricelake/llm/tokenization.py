@@ -9,17 +9,20 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 
 MOST_WORDS = 1_500_000
+# Marks that letters and digits before them never join; an apostrophe may.
+STOPS = '!"#$%&()*+,-./:;<=>?@[]^_`{|}~'
 
 
 class WordTable:
     """Encodes texts with one tokenizer file; holds at most ``MOST_WORDS`` words.
 
     A key is a word with the space before it left out, or with the line end
-    before it left in.
+    before it left in.  Words with other white space are never held.
     """
 
     def __init__(self, path: str):
@@ -28,53 +31,66 @@ class WordTable:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
-        self.tails: dict[str, bytes] = {}
+        self.alone: dict[str, bytes] = {}
+        # Where a word begins shows in the ids: at a token with a space or line end in front, or after one that ends a word.
+        vocabulary = self.tokenizer.get_vocab()
+        self.word_end = self.tokenizer.model.end_of_word_suffix
+        self.marks = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.marks[[k for token, k in vocabulary.items() if (token.endswith(self.word_end) if self.word_end else token[0] in "ĠĊ")]] = True
 
     def _encoded(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
+    def _alone(self, text: str) -> bytes:
+        if (ids := self.alone.get(text)) is None:
+            ids = self.alone[text] = self._encoded(text)
+        return ids
+
+    def _learn_letters(self, words: list[str], gap: str) -> bool:
+        """Encode words of letters in one call and tell them apart by their first tokens; false if that fails."""
+        raw = self._encoded(gap + gap.join(words))
+        marked = np.flatnonzero(self.marks[np.frombuffer(raw, "<u4")])
+        stops = (4 * marked + 4 if self.word_end else np.append(4 * marked[1:], len(raw))).tolist()
+        if len(stops) != len(words) or stops[-1] != len(raw):
+            return False
+        keys = words if gap == " " else [gap + w for w in words]
+        self.known.update(zip(keys, [raw[a:b] for a, b in zip([0, *stops], stops)]))
+        return True
+
     def _learn(self, words: set[str]) -> None:
-        # Letters and digits never join the stops after them: such a word is its core and its tail.
-        tailed = {w: core for w in words if w[-1] in ".," and (core := w.rstrip(".,")).isalnum()}
-        plain = words.difference(tailed).union(tailed.values()).difference(self.known)
-        # A word of letters is one piece of a text, so many are encoded in one call and told apart by piece.
-        letters = [w for w in plain if w.isalpha()]
-        if letters:
-            found = self.tokenizer.encode(" " + " ".join(letters), add_special_tokens=False)
-            pieces = np.array(found.word_ids)
-            starts = [0, *(np.flatnonzero(pieces[1:] != pieces[:-1]) + 1).tolist()]
-            if len(starts) == len(letters):
-                raw = np.array(found.ids, "<u4").tobytes()
-                for word, start, stop in zip(letters, starts, [*starts[1:], len(pieces)]):
-                    self.known[word] = raw[4 * start : 4 * stop]
-        others = list(plain.difference(self.known))
+        # A letter that falls apart when composed or lower-cased can end in an accent, and that joins stops.
+        tailed = [(w, core) for w in words if w[-1] in STOPS and normalize("NFC", (core := w.rstrip(STOPS)).lstrip("\n")).lower().isalnum()]
+        plain = words.difference([w for w, _ in tailed]).union([core for _, core in tailed]).difference(self.known)
+        spaced = [w for w in plain if w.isalpha()]
+        lined = [w[1:] for w in plain if w[0] == "\n" and w[1:].isalpha()]
+        for some, gap in ((spaced, " "), (lined, "\n")):
+            if some and self._learn_letters(some, gap):
+                plain.difference_update(some if gap == " " else [gap + w for w in some])
+        others = list(plain)
         found = self.tokenizer.encode_batch_fast([w if w[0] == "\n" else " " + w for w in others], add_special_tokens=False)
         self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(others, found))
-        for word, core in tailed.items():
-            tail = word[len(core) :]
-            if tail not in self.tails:
-                self.tails[tail] = self._encoded(tail)
-            self.known[word] = self.known[core] + self.tails[tail]
+        self.known.update([(w, self.known[core] + self._alone(w[len(core) :])) for w, core in tailed])
 
     def ids(self, text: str | None, end: int) -> bytes:
         """Ids of ``text`` (null: none) and ``end``, as little-endian unsigned 32-bit integers."""
         text, last = text or "", end.to_bytes(4, "little")
-        words = text.replace("\n", " \n").split(" ")
-        # Runs of white space, other white space and spaces at the ends can join: such texts are encoded whole.
-        if (len(words) != len(text.split()) or "  " in text or " \n" in text or "\n " in text or "\n\n" in text
-                or text[0] in " \n" or text[-1] in " \n"):
+        first, *words = text.replace("\n", " \n").split(" ")
+        if first.split() != [first]:
             return self._encoded(text) + last
-        first, known = self._encoded(words[0]), self.known
-        del words[0]
+        known = self.known
         found = list(map(known.get, words))
         if None in found:
-            if len(known) > MOST_WORDS:
+            new = {word for word, ids in zip(words, found) if ids is None}
+            # Runs of white space, other white space and spaces at the end can join: such texts are encoded whole.
+            if "" in new or "\n" in new or len(" ".join(new).split()) != len(new):
+                return self._encoded(text) + last
+            if len(known) + len(self.alone) > MOST_WORDS:
                 known.clear()
-                self._learn(set(words))
-            else:
-                self._learn({word for word, ids in zip(words, found) if ids is None})
+                self.alone.clear()
+                new = set(words)
+            self._learn(new)
             found = [known[word] if ids is None else ids for word, ids in zip(words, found)]
-        return b"".join([first, *found, last])
+        return b"".join([self._alone(first), *found, last])
 
 
 @lru_cache(maxsize=2)

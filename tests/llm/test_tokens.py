@@ -8,7 +8,8 @@ import pytest
 from pricelake.llm import packing, token_files
 from pricelake.llm.tokenization import WordTable
 
-TEXTS = ["", "a   b\n\n  c", " lead", "x \n y", "it's  Don'T  ", "ΑΣ ΑΣ. é x", "\n", "a.b,c. d!. e,, f", "x | y |a", "a\tb  c", "Ⅷ １２ ab12\nNew line, then. Words", "one two\nthree four. five, six"]
+TEXTS = ["", "a   b\n\n  c", " lead", "x \n y", "it's  Don'T  ", "ΑΣ ΑΣ. é x", "\n", "a.b,c. d!. e,, f", "x | y |a", "a\tb  c", "Ⅷ １２ ab12\nNew line, then. Words", "one two\nthree four. five, six",
+         "a İ, b İ\nİ!! c&&& \u0958, d", "x <|endoftext|> y", "é\ne\u0301. \u0301a"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
