@@ -101,16 +101,6 @@ def daily_category_prices(stg_prices: DataFrame, stg_products: DataFrame) -> Dat
     )
 
 
-__all__ = [
-    "approx_category_product_counts",
-    "category_price_index",
-    "approx_daily_active_products",
-    "category_avg_prices",
-    "clean_label",
-    "daily_category_prices",
-]
-
-
 def category_price_index(history: DataFrame, products: DataFrame, window_days: int = 30,
                          accuracy: int = 10_000) -> DataFrame:
     """Daily price index per cleaned category: 100 x the median, over the
@@ -141,8 +131,10 @@ def category_price_index(history: DataFrame, products: DataFrame, window_days: i
     rel = points.select("product_id", "d", (F.col("p") / base).alias("ratio"))
     labelled = rel.join(products.select("product_id", clean_label(F.col("category")).alias("category")),
                         "product_id")
+    # Of an even count the sketch gives the lower middle value, and the upper one on the negated ratios.
+    middles = F.percentile_approx("ratio", 0.5, accuracy) - F.percentile_approx(-F.col("ratio"), 0.5, accuracy)
     return labelled.groupBy("category", F.col("d").alias("index_date")).agg(
-        F.round(F.lit(100.0) * F.percentile_approx("ratio", 0.5, accuracy), 2).alias("price_index"),
+        F.round(F.lit(50.0) * middles, 2).alias("price_index"),
         F.count(F.lit(1)).alias("products"),
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MIN_POINTS = 3
@@ -45,3 +45,31 @@ def linear_forecast(history: DataFrame, horizon: int = 7) -> DataFrame:
             "predicted_price"
         ),
     )
+
+
+def backtest(history: DataFrame, horizon: int = 7) -> DataFrame:
+    """How far the line misses, per day ahead, beside keeping the last price.
+
+    Every point with at least two earlier ones is an origin: the line is fitted
+    to the points up to it and compared with the prices of the next ``horizon``
+    calendar days.  The fits are running aggregates over each product's days,
+    so no point is joined with another.
+    """
+    points = history.filter(F.col("avg_price").isNotNull()).select(
+        "product_id", F.unix_date("history_date").alias("day"), F.col("avg_price").cast("double").alias("y"))
+    days = Window.partitionBy("product_id").orderBy("day")
+    so_far = days.rowsBetween(Window.unboundedPreceding, 0)
+    x = F.col("day").cast("double")
+    origins = points.select(
+        "day", "y", F.count("*").over(so_far).alias("n"), F.regr_slope("y", x).over(so_far).alias("slope"),
+        F.avg("y").over(so_far).alias("avg_y"), F.avg(x).over(so_far).alias("avg_x"),
+        F.collect_list(F.struct("day", "y")).over(days.rangeBetween(1, horizon)).alias("later"),
+    ).filter(F.col("n") >= MIN_POINTS)
+    tried = origins.select("*", F.explode("later").alias("actual"))
+    miss = F.abs(F.col("avg_y") + F.col("slope") * (F.col("actual.day") - F.col("avg_x")) - F.col("actual.y"))
+    return tried.select(
+        (F.col("actual.day") - F.col("day")).alias("days_ahead"), miss.alias("miss"),
+        F.abs(F.col("actual.y")).alias("size"), F.abs(F.col("y") - F.col("actual.y")).alias("naive"),
+    ).groupBy("days_ahead").agg(
+        F.count("*").alias("predictions"), F.avg("miss").alias("mae"),
+        F.avg(F.when(F.col("size") != 0, 100 * F.col("miss") / F.col("size"))).alias("mape"), F.avg("naive").alias("naive_mae"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,10 +93,8 @@ def with_normalized_name(df: DataFrame) -> DataFrame:
     return df.withColumn("name_normalized", normalize_name(F.col("name")))
 
 
-def union_offers(parts: dict[str, DataFrame]) -> DataFrame:
-    """All collectors' offers as one multiset, fields matched by name; ``origin`` names the part."""
-    out = None
-    for origin, df in parts.items():
-        tagged = df.select(*[c for c in OFFER_FIELDS if c in df.columns]).withColumn("origin", F.lit(origin))
-        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
-    return out.select(*OFFER_FIELDS, "origin")
+def union_offers(*parts: DataFrame) -> DataFrame:
+    """All collectors' offers as one multiset, fields matched by name; ``origin`` names the extraction of each."""
+    fields = [*OFFER_FIELDS, "origin"]
+    same = [part.select(*[c for c in fields if c in part.columns]) for part in parts]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), same).select(*fields)

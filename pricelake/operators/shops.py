@@ -1,11 +1,13 @@
-"""The same item at several shops: who sells it cheapest and how far prices lie apart."""
+"""The same item at several shops: price gaps, and links for products that have none yet."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.money import pct_change
+from pricelake.functions.text import normalize_name
+from pricelake.operators.dimension import clean_label
 
 
 def source_price_gaps(links: DataFrame, products: DataFrame, prices: DataFrame) -> DataFrame:
@@ -27,3 +29,47 @@ def source_price_gaps(links: DataFrame, products: DataFrame, prices: DataFrame)
     return items.select(
         "item_id", "shops", F.col("cheapest.source").alias("cheapest_source"), lowest.alias("lowest_price_rub"), "highest_price_rub",
         (highest - lowest).cast("decimal(12,2)").alias("spread_rub"), pct_change(highest, lowest).alias("spread_pct"))
+
+
+def suggest_item_links(products: DataFrame, links: DataFrame, min_similarity: float = 0.5) -> DataFrame:
+    """For each product without a link, the item of the most similarly named product of another shop.
+
+    Names are compared as sets of words within a category.  Two sets that are
+    similar enough share one of their rarest words, so products meet on those
+    alone and common words join nothing.  Products of one shop with the same
+    words are compared once.
+    """
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
+    items = links.groupBy("product_id").agg(F.min("item_id").alias("item_id"))
+    words = F.array_sort(F.array_distinct(F.filter(F.split(normalize_name(F.col("name")), " "), lambda w: w != "")))
+    named = (
+        products.select("product_id", "source", clean_label(F.col("category")).alias("category"), words.alias("words"))
+        .filter("category is not null and source is not null and size(words) > 0").join(items, "product_id", "left")
+    )
+    group = ["category", "source", "words"]
+    names = named.groupBy(*group).agg(
+        F.min(F.when(F.col("item_id").isNotNull(), F.struct("product_id", "item_id"))).alias("linked"),
+        F.bool_or(F.col("item_id").isNull()).alias("open"))
+
+    each = names.select(*group, "linked", "open", F.explode("words").alias("word"))
+    rarity = each.groupBy("category", "word").agg(F.count("*").alias("names"))
+    place = F.row_number().over(Window.partitionBy(*group).orderBy("names", "word"))
+    # Of n words at least n * min_similarity are shared, so one of the others and one more must match.
+    needed = F.size("words") - F.ceil(F.size("words") * F.lit(min_similarity) - 1e-9) + 1
+    rare = each.join(rarity, ["category", "word"]).withColumn("place", place).filter(F.col("place") <= needed)
+
+    ours = rare.filter("open").select("category", "word", "source", "words")
+    theirs = rare.filter("linked is not null").select(
+        "category", "word", F.col("source").alias("their_source"), F.col("words").alias("their_words"), "linked")
+    shared = F.size(F.array_intersect("words", "their_words"))
+    similarity = shared / (F.size("words") + F.size("their_words") - shared)
+    best = (
+        ours.join(theirs, ["category", "word"]).filter("source <> their_source").withColumn("similarity", similarity)
+        .filter(F.col("similarity") >= min_similarity).groupBy(*group)
+        .agg(F.max(F.struct("similarity", -F.col("linked.product_id"), "linked")).alias("best"))
+    )
+    return named.filter("item_id is null").select("product_id", *group).distinct().join(best, group).groupBy("product_id").agg(
+        F.max("best").alias("best")).select(
+        "product_id", F.col("best.linked.item_id").alias("item_id"),
+        F.col("best.linked.product_id").alias("matched_product_id"), "best.similarity")

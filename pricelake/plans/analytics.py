@@ -204,3 +204,15 @@ def source_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which shop sells each linked item cheapest, and how far do the shops' prices lie apart?"""
     session.prepare(spark)
     return shops.source_price_gaps(read_table(spark, data_dir, "item_links"), products(spark, data_dir), prices(spark, data_dir))
+
+
+def suggest_item_links(spark: SparkSession, data_dir: str, min_similarity: float = 0.5) -> DataFrame:
+    """Which item is each product without a link most likely to be?"""
+    session.prepare(spark)
+    return shops.suggest_item_links(products(spark, data_dir), read_table(spark, data_dir, "item_links"), min_similarity)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, horizon: int = 7) -> DataFrame:
+    """How far does the linear forecast miss, per day ahead, beside keeping the last price?"""
+    session.prepare(spark)
+    return forecast.backtest(history.daily_rollup(prices(spark, data_dir)), horizon)

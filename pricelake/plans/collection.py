@@ -72,18 +72,10 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     page_rows = _pages(spark, data_dir).filter(
         (F.col("source") != "polka") | (F.col("fetch_mode") == "http")
     )
-    found = pages.extract_offers(page_rows).join(
-        page_rows.select("page_id", pages.profile_of(F.col("source"), F.col("fetch_mode")).alias("profile")),
-        "page_id",
-    )
-    origin = {
-        "cards": "html_product_cards", "tiles": "html_result_tiles",
-        "articles": "html_articles", "links": "html_product_links",
-    }
-    parts = {"csv_offers": accepted}
-    for profile, name in origin.items():
-        parts[name] = found.filter(F.col("profile") == profile)
-    return offers.union_offers(parts)
+    names = {"cards": "html_product_cards", "tiles": "html_result_tiles", "articles": "html_articles", "links": "html_product_links"}
+    origin = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])[F.col("profile")]
+    found = pages.extract_with_profile(page_rows).withColumn("origin", origin)  # one pass over the pages for all profiles
+    return offers.union_offers(accepted.withColumn("origin", F.lit("csv_offers")), found)
 
 
 def collect(wh: Warehouse, data_dir: str, collected_at: str = DEFAULT_COLLECTED_AT) -> tuple[str, DataFrame]:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake import session
-from pricelake.operators import categories, dimension, history
+from pricelake.operators import categories, dimension, history, repair
+from pricelake.sources.tables import read_table
 from pricelake.sources.warehouse import Warehouse
 
 DEFAULT_DELETED_SOURCE = "lavka"
@@ -88,3 +89,51 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark, session.new_run_dir(spark, "marts"), seed_dir=data_dir)
     report = publish_marts(wh, wh.read("prices"), wh.read("products"))
     return spark.createDataFrame(report, "name string, kind string, rows bigint")
+
+
+def _days_of(rows: DataFrame) -> list:
+    """UTC days with a row: as many as the calendar has."""
+    return [r[0] for r in rows.select(history.utc_day().alias("day")).filter("day is not null").distinct().collect()]
+
+
+def _refresh_history(wh: Warehouse, days: list) -> None:
+    """Recompute the given days from the stored observations; days without any lose their rows."""
+    touched = wh.read("prices").filter(history.utc_day().isin(days))
+    wh.replace_days(history.daily_rollup(touched).select(*history.HISTORY_COLUMNS), days=days)
+
+
+def repair_rouble_prices(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Fill in missing and unconverted rouble prices at the rate of their own day.
+
+    Writes the next version of the observations under ``warehouse`` (default: a
+    new folder) and recomputes the history of every day with a repair.  Returns
+    one row per faulty observation.
+    """
+    session.prepare(spark)
+    wh = Warehouse(spark, warehouse or session.new_run_dir(spark, "repair"), seed_dir=data_dir)
+    before = wh.read("prices")
+    wh.write_version("price_repairs", repair.rouble_repairs(before, read_table(spark, data_dir, "currency_rates")))
+    repairs = wh.read("price_repairs")
+    done = repairs.filter("price_rub_new is not null").groupBy("price_id").agg(F.max("price_rub_new").alias("repaired"))
+    days = _days_of(before.join(done, "price_id", "left_semi"))
+    wh.write_version("prices", before.join(done, "price_id", "left").withColumn(
+        "price_rub", F.coalesce("repaired", "price_rub")).select(*before.columns))
+    _refresh_history(wh, days)
+    return repairs
+
+
+def clean_price_table(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Move orphans, reloaded copies and misread prices from the observations to quarantine.
+
+    Both tables are written under ``warehouse`` (default: a new folder) and the
+    history of every affected day is recomputed.  Returns the removed rows.
+    """
+    session.prepare(spark)
+    wh = Warehouse(spark, warehouse or session.new_run_dir(spark, "cleaning"), seed_dir=data_dir)
+    before = wh.read("prices")
+    wh.write_version("quarantined_prices", repair.unwanted_observations(before, wh.read("products")))
+    removed = wh.read("quarantined_prices")
+    same = [before[c].eqNullSafe(removed[c]) for c in ("price_id", "product_id", "price_rub")]
+    wh.write_version("prices", before.join(removed, same, "left_anti"))
+    _refresh_history(wh, _days_of(removed))
+    return removed.select("price_id", "product_id", "reason")

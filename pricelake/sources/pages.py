@@ -69,17 +69,17 @@ def _extract_batches(limits: dict[str, int]):
             for page_id, source, profile, html in zip(pdf["page_id"], pdf["source"], pdf["profile"], pdf["html"]):
                 for idx, ext_id, name, price in H.extract(html, PROFILES[profile], limits[profile]):
                     rows.append((page_id, idx, ext_id, name, "unknown", "unknown", source, price,
-                                 "RUB", True, None))
-            yield pd.DataFrame(rows, columns=OFFER_COLUMNS)
+                                 "RUB", True, None, profile))
+            yield pd.DataFrame(rows, columns=[*OFFER_COLUMNS, "profile"])
     return run
 
 
-def extract_offers(pages: DataFrame, profiles: list[str] | None = None, link_limit: int = 5,
-                   limit: int = 5) -> DataFrame:
+def extract_with_profile(pages: DataFrame, profiles: list[str] | None = None, link_limit: int = 5,
+                         limit: int = 5) -> DataFrame:
     """Offers of every page whose profile is in ``profiles`` (default: all four).
 
-    Columns: page_id, idx and the nine offer fields, ids as the shop shows
-    them (positional ids repeat across pages).
+    Columns: page_id, idx, the nine offer fields, ids as the shop shows them
+    (positional ids repeat across pages), and the profile that found the offer.
     """
     chosen = pages.select(
         "page_id", "source", profile_of(F.col("source"), F.col("fetch_mode")).alias("profile"), "html"
@@ -89,7 +89,13 @@ def extract_offers(pages: DataFrame, profiles: list[str] | None = None, link_lim
     limits = {name: limit for name in PROFILES}
     limits["links"] = link_limit
     _ship_by_value()
-    return chosen.mapInPandas(_extract_batches(limits), PAGE_OFFER)
+    return chosen.mapInPandas(_extract_batches(limits), T.StructType([*PAGE_OFFER.fields, T.StructField("profile", T.StringType())]))
+
+
+def extract_offers(pages: DataFrame, profiles: list[str] | None = None, link_limit: int = 5,
+                   limit: int = 5) -> DataFrame:
+    """The offers of ``extract_with_profile`` without the profile."""
+    return extract_with_profile(pages, profiles, link_limit, limit).drop("profile")
 
 
 def page_scoped_ids(offers: DataFrame) -> DataFrame:

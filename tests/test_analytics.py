@@ -121,7 +121,5 @@ def test_category_price_index_brute_force(spark, sf01):
            for r in analytics.category_price_index(spark, sf01).collect()}
     assert set(got) == set(groups)
     for key, ratios in groups.items():
-        ratios.sort()
-        lower_median = ratios[(len(ratios) + 1) // 2 - 1]
         assert got[key][1] == len(ratios)
-        assert got[key][0] == pytest.approx(round(100 * lower_median, 2), abs=0.011), key
+        assert got[key][0] == pytest.approx(round(100 * statistics.median(ratios), 2), abs=0.011), key
