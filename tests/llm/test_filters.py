@@ -55,6 +55,27 @@ def test_licences_are_found_and_inherited(spark):
     assert found == sorted(want, key=repr)
 
 
+def test_licence_files_are_compared_as_a_whole(spark):
+    texts = licenses.full_texts()
+    files = [(f"{name}/COPYING", "Copyright 2020 The Authors\n\n" + text) for name, text in texts.items()] + [(f"{name}/x.txt", "text") for name in texts]
+    found = {r.path: r.license for r in licenses.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found == {path: path.split("/")[0] for path, _ in files}
+
+
+def test_notices_over_several_lines_and_within_long_ones(spark):
+    other = "alder birch cedar dogwood elm fir ginkgo hazel ivy juniper " * 20
+    gnu = "# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n" \
+        "# the Free Software Foundation; either version {} of the License, or\n# (at your option) any later version.\n"
+    rows = [
+        ("GPL-2.0", gnu.format(2) + other), ("GPL-3.0", gnu.format(3) + other), ("LGPL-2.1", gnu.replace("General", "Lesser General").format(2.1)),
+        ("MIT", other + "Released under the MIT License. " + other), ("CC-BY-SA-3.0", other + "licensed under CC BY-SA 3.0, " + other),
+        ("BSD-3-Clause", "/* " + licenses.full_texts()["BSD-3-Clause"] + "*/ " + other), ("BSD-2-Clause", licenses.full_texts()["BSD-2-Clause"] + other),
+        ("Apache-2.0", "// SPDX-License-Identifier: Apache-2.0\n" + other), (None, other + "a licence to drive, with permission. " + other)]
+    files = spark.createDataFrame([(str(k), text) for k, (_, text) in enumerate(rows)], "path string, text string")
+    found = {r.path: r.license for r in licenses.scan_licenses(files).collect()}
+    assert found == {str(k): want for k, (want, _) in enumerate(rows)}
+
+
 def _made_up(rng, letters, n):
     return " ".join("".join(rng.choices(letters, k=rng.randint(2, 7))) for _ in range(n))
 
