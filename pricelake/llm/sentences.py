@@ -14,6 +14,8 @@ from pricelake.llm.running import prepare, stored
 
 # A sentence ends after a stop with white space behind it, or at a line end; the white space belongs to it.
 SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?](?!\s)[^.!?\n]*)*(?:[.!?]+\s*|\n\s*|$)")
+# Words from which one or two sentences are a passage of their own.
+LEAST_WORDS = 20
 RESULT = "doc_id long, text string, n_sentences int, n_removed int, removed array<struct<first_sentence: int, n_sentences: int>>"
 
 
@@ -22,21 +24,30 @@ def sentences_of(text: str | None) -> list[str]:
     return [s for s in SENTENCE.findall(text or "") if s]
 
 
-def _runs(size: int) -> Callable:
-    """A hash for every run of ``size`` sentences that hold words, white space and case aside."""
+def _runs(size: int, least_words: int) -> Callable:
+    """A hash for every run of sentences that is long enough to count, white space and case aside.
+
+    Of the sentences that hold words, runs of ``size`` count, shorter ones from
+    ``least_words`` words on, and the whole of a text with fewer sentences.
+    ``run`` is ``size`` times the first sentence plus the number of further ones.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_intdigest
 
         for batch in batches:
             docs, keys, places, hashes = [], [], [], []
             for doc, key, text in zip(*[c.to_pylist() for c in batch.columns]):
-                plain = [(k, " ".join(s.lower().split())) for k, s in enumerate(sentences_of(text))]
-                plain = [(k, s) for k, s in plain if s]
-                for i in range(len(plain) - size + 1):
-                    hashes.append(xxh64_intdigest("\n".join([s for _, s in plain[i : i + size]]).encode("utf-8", "replace")))
-                    places.append(i)
-                docs += [doc] * max(0, len(plain) - size + 1)
-                keys += [key] * max(0, len(plain) - size + 1)
+                worded = [words for s in sentences_of(text) if (words := s.lower().split())]
+                plain, lengths, before = [" ".join(words) for words in worded], [len(words) for words in worded], len(places)
+                for i in range(len(plain)):
+                    n_words = 0
+                    for n in range(1, min(size, len(plain) - i) + 1):
+                        n_words += lengths[i + n - 1]
+                        if n == size or n_words >= least_words or n == len(plain):
+                            hashes.append(xxh64_intdigest("\n".join(plain[i : i + n]).encode("utf-8", "replace")))
+                            places.append(i * size + n - 1)
+                docs += [doc] * (len(places) - before)
+                keys += [key] * (len(places) - before)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(docs, pa.int64()), pa.array(keys, pa.int64()), pa.array(places, pa.int32()), pa.array(np.array(hashes, np.uint64).view(np.int64))],
                 ["doc_id", "text_key", "run", "hash"])
@@ -51,7 +62,7 @@ def _removed(size: int) -> Callable:
             for doc, text, runs in zip(*[c.to_pylist() for c in batch.columns]):
                 parts = sentences_of(text)
                 worded = [k for k, s in enumerate(parts) if s.strip()]
-                gone = {worded[i + k] for i in runs or () for k in range(size)}
+                gone = {worded[i // size + k] for i in runs or () for k in range(i % size + 1)}
                 spans: list[dict] = []
                 for k in sorted(gone):
                     if spans and spans[-1]["first_sentence"] + spans[-1]["n_sentences"] == k:
@@ -67,18 +78,20 @@ def _removed(size: int) -> Callable:
     return run
 
 
-def remove_repeated_spans(docs: DataFrame, size: int = 3) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, size: int = 3, least_words: int = LEAST_WORDS) -> DataFrame:
     """``doc_id, text, n_sentences, n_removed, removed`` for every row of ``docs`` (doc_id, text).
 
-    A run of ``size`` sentences that stands more than once in the corpus stays
-    where it comes first, by ``doc_id`` and then by place; the sentences of all
-    other occurrences are removed.  ``removed`` holds the passages by sentence
-    number.  Rows that repeat both id and text count as one document.  Null
-    texts stay null, shorter texts stay as they are; null ids come first.
+    A run of ``size`` sentences, or of fewer with at least ``least_words`` words,
+    that stands more than once in the corpus stays where it comes first, by
+    ``doc_id`` and then by place; the sentences of all other occurrences are
+    removed.  So are whole texts of fewer than ``size`` sentences that repeat an
+    earlier text.  ``removed`` holds the passages by sentence number.  Rows that
+    repeat both id and text count as one document.  Null texts stay null; null
+    ids come first.
     """
     prepare(docs.sparkSession)
     keyed = docs.select("doc_id", F.coalesce(F.xxhash64("text"), F.lit(0)).alias("text_key"), "text")
-    runs = stored(keyed.mapInArrow(_runs(size), "doc_id long, text_key long, run int, hash long"), "sentence-runs")
+    runs = stored(keyed.mapInArrow(_runs(size, least_words), "doc_id long, text_key long, run int, hash long"), "sentence-runs")
     place = F.struct("doc_id", "text_key", "run")
     first = runs.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first <> last").select("hash", "first")
     later = (

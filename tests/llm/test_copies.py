@@ -109,3 +109,12 @@ def test_repeated_sentences_stay_where_they_come_first(table):
     assert found == {1: rows[0][1], 2: "Other words.", 3: rows[2][1], 4: None, 5: "", 6: ""}
     for text in ["a.b c! \n\n d", "...", " x", "1.5 is. it?\n"]:
         assert "".join(sentences.sentences_of(text)) == text
+
+
+def test_long_sentences_and_short_texts_count_as_passages(table):
+    long = " ".join(f"elm{k}" for k in range(30)) + ". "
+    half = [" ".join(f"{tree}{k}" for k in range(15)) + ". " for tree in ("fir", "ivy")]
+    rows = [(1, "First. " + long + "End."), (2, "Other. " + long + "Words."), (3, "".join(half)), (4, "".join(half) + "More."), (5, half[0] + "Alone."),
+            (6, "Two words."), (7, "two  words."), (8, "Two words. And more.")]
+    found = {r.doc_id: r.text for r in sentences.remove_repeated_spans(table(rows)).collect()}
+    assert found == dict(rows) | {2: "Other. Words.", 4: "More.", 7: ""}
