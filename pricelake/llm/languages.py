@@ -14,14 +14,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.llm.running import prepare
 
 CELLS = 1 << 16
 SAMPLE_DOCUMENTS = 4000
+SLOT_DOCUMENTS = 500
 SWITCH_PENALTY = 20.0
+UNSEEN = 0.01
 GROUP_WORDS = 1 << 20
 
 # First and last code points of the letters of each script.
@@ -131,21 +133,25 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_languages(docs: DataFrame, usable: Column, most: int = SAMPLE_DOCUMENTS) -> LanguageModel:
-    """Fit trigram scores on at most ``most`` documents that are ``usable`` and have text and a ``lang``.
+    """Fit trigram scores on at most ``most`` documents of each ``lang`` that are ``usable`` and have text.
 
-    The sample is the documents with the smallest hashed ids, so it is the same
-    on every run.  Its counts are summed by Spark; the driver gets one number
-    per language and trigram cell, a table of fixed size.
+    The sample is the documents of a language with the smallest hashed ids, so
+    it is the same on every run and holds rare languages too.  Its counts are summed by Spark; the driver gets one number
+    per language and trigram cell.
     """
     prepare(docs.sparkSession)
-    chosen = docs.filter(usable & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    sample = docs.filter(usable & F.col("lang").isNotNull()).join(F.broadcast(chosen.distinct()), "doc_id").select("lang", "text")
+    labelled = docs.filter(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    # Ranks this low are cut off in each task, before a language's ids meet in one.
+    slots = -(-most // SLOT_DOCUMENTS)
+    rank = F.row_number().over(Window.partitionBy("lang", F.pmod(F.xxhash64("doc_id"), F.lit(slots))).orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = labelled.select("doc_id", "lang").withColumn("rank", rank).filter(F.col("rank") <= most // slots).select("doc_id", "lang").distinct()
+    sample = labelled.join(F.broadcast(chosen), ["doc_id", "lang"]).select("lang", "text")
     counts = (
         sample.mapInArrow(_counted, "lang string, cell int, script string, n long")
         .groupBy("lang", "cell", "script").agg(F.sum("n").alias("n")).toPandas()
     )
     languages = sorted(counts["lang"].unique())
-    table = np.full((CELLS, len(languages)), 0.5)
+    table = np.zeros((CELLS, len(languages)))
     used = counts[counts["cell"].notna()]
     np.add.at(table, (used["cell"].astype(int), used["lang"].map(languages.index).astype(int)), used["n"])
     scripts = {}
@@ -153,7 +159,9 @@ def learn_languages(docs: DataFrame, usable: Column, most: int = SAMPLE_DOCUMENT
         by = rows.groupby("lang")["n"].sum()
         total = counts[counts["script"].notna()].groupby("lang")["n"].sum()
         scripts[script] = np.array([by.get(x, 0) > 0.01 * total[x] for x in languages])
-    return LanguageModel(languages, np.log(table / table.sum(0)).astype(np.float32), {k: v for k, v in scripts.items() if v.any()})
+    # Unseen trigrams are equally likely in all languages, however much text each was learnt from.
+    table = (1 - UNSEEN) * table / np.maximum(table.sum(0), 1) + UNSEEN / CELLS
+    return LanguageModel(languages, np.log(table).astype(np.float32), {k: v for k, v in scripts.items() if v.any()})
 
 
 def _spans(path: np.ndarray, languages: list[str]) -> list[dict]:

@@ -96,6 +96,15 @@ def test_languages_and_mixed_text(spark):
     assert {r.lang_pred for r in languages.identify_languages(docs.select("doc_id", "text"), empty).collect()} == {"und"}
 
 
+def test_rare_languages_are_learnt(spark):
+    rng = random.Random(6)
+    rows = [(k, _made_up(rng, "vwxyz" if k % 200 == 7 else "abcde", 60), "rare" if k % 200 == 7 else "usual") for k in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = languages.learn_languages(docs, F.lit(True), most=10)
+    found = {r.doc_id: r.lang_pred for r in languages.identify_languages(docs, model).collect()}
+    assert found == {k: lang for k, _, lang in rows}
+
+
 def test_toxic_words_are_learnt_from_document_labels(spark):
     rng = random.Random(3)
     rows, marks = [], []
