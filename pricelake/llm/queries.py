@@ -20,6 +20,7 @@ from pricelake.llm import (
     languages,
     packing,
     quality,
+    resampling,
     sentences,
     simhash,
     suffixes,
@@ -98,3 +99,9 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document is left without the 50-byte strings that earlier documents hold?"""
     found = suffixes.remove_repeats(read_table(spark, sf_dir, "documents"), length=50)
     return found.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def target_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which quarter of the documents together resembles the benchmark texts most, drawn by importance?"""
+    return resampling.resample_to_target(
+        read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"), percent=25, min_words=20, seed=7)
