@@ -18,6 +18,15 @@ def utc_day(ts: str = "collected_at") -> Column:
     return F.to_date(F.col(ts))
 
 
+def on_days(days: list) -> Column:
+    """Rows collected on one of ``days`` (dates).  The bounds around them reach the scan."""
+    if not days:
+        return F.lit(False)
+    at = F.col("collected_at")
+    first, last = F.lit(min(days)).cast("timestamp"), F.date_add(F.lit(max(days)), 1).cast("timestamp")
+    return (at >= first) & (at < last) & utc_day().isin(list(days))
+
+
 def daily_rollup(prices: DataFrame) -> DataFrame:
     """Per product and UTC day: min, max and average rouble price, stock status, row count.
 

@@ -111,9 +111,8 @@ def observations(staged: DataFrame, products: DataFrame, load_time: dt.datetime)
     )
 
 
-def number_observations(new_obs: DataFrame, stored: DataFrame) -> DataFrame:
-    """Adds ``price_id``: unique, above every stored one, and close together for rows of one task."""
-    top = stored.agg(F.max("price_id")).first()[0] or 0
+def number_observations(new_obs: DataFrame, top: int) -> DataFrame:
+    """Adds ``price_id``: unique, above ``top``, and close together for rows of one task."""
     return new_obs.withColumn("price_id", F.lit(top).cast("long") + 1 + F.monotonically_increasing_id())
 
 

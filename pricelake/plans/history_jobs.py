@@ -19,7 +19,7 @@ def refresh_days(wh: Warehouse, prices_df: DataFrame, days: list) -> None:
     calendar), used as a literal filter."""
     if not days:
         return
-    touched = prices_df.filter(history.utc_day().isin(*days))
+    touched = prices_df.filter(history.on_days(days))
     wh.replace_days(history.daily_rollup(touched).select(*history.HISTORY_COLUMNS))
 
 

@@ -33,26 +33,45 @@ def _stage(wh: Warehouse, data_dir: str) -> DataFrame:
 
 
 def load_products(wh: Warehouse, staged: DataFrame, load_time: dt.datetime) -> dict[str, int]:
-    """Upsert staged products into a new dimension version; returns insert/update counts.
+    """Upsert staged products into the dimension; returns insert/update counts.
 
-    Only new ids are checked for collisions; one fails the load before
-    anything is written.
+    Only the buckets of incoming keys are read and rewritten.  New ids alone
+    are checked for collisions; one fails the load before anything is written.
     """
-    existing = wh.read("products", PRODUCTS)
-    incoming = loading.product_rows(staged)  # one row per key
-    upserted = loading.upsert_products(existing, incoming, load_time).persist()
+    table, incoming = wh.table("products"), loading.product_rows(staged)  # one row per key
+    touched, every = table.parts_of(incoming), wh.read("products", PRODUCTS)
+    existing = table.read(touched)
+    upserted = loading.upsert_products(every.limit(0) if existing is None else existing, incoming, load_time).persist()
     try:
         new = F.col("_change") == "inserted"
         stats = upserted.agg(F.count(F.when(new, 1)).alias("inserted"), F.count_distinct(F.when(new, F.col("product_id"))).alias("ids")).first()
-        taken = upserted.filter(new).select("product_id").join(existing.select("product_id"), "product_id", "left_semi")
+        taken = upserted.filter(new).select("product_id").join(every.select("product_id"), "product_id", "left_semi")
         if stats["inserted"] != stats["ids"] or not taken.isEmpty():
             raise RuntimeError("product id collision: a new key hashed onto an existing id")
-        wh.write_version("products", upserted.select(*loading.PRODUCT_COLUMNS))
+        table.replace(upserted.select(*loading.PRODUCT_COLUMNS))
         return {"products_inserted": int(stats["inserted"]), "products_updated": incoming.count() - int(stats["inserted"])}
     finally:
         upserted.unpersist()
 
 
+def _top_id(prices: DataFrame) -> int:
+    return prices.agg(F.max("price_id")).first()[0] or 0
+
+
+def add_observations(wh: Warehouse, rows: DataFrame, **notes) -> DataFrame:
+    """Number observations above all stored ones and add them; returns them as stored.
+
+    The highest id is kept with the table: only the first load looks for it.
+    ``notes`` are kept with the table by the same write.
+    """
+    table = wh.table("prices")
+    top = table.notes.get("top_id")
+    if top is None:
+        top = _top_id(wh.read("prices", PRICES))
+    numbered = loading.number_observations(rows, top).select(*loading.PRICE_COLUMNS)
+    return table.add(numbered, lambda batch: {"top_id": max(top, _top_id(batch)), **notes})
+
+
 def append_observations(wh: Warehouse, staged: DataFrame, load_time: dt.datetime) -> tuple[DataFrame, int, int]:
     """Append one observation per loadable staged row not yet stored.
 
@@ -60,18 +79,18 @@ def append_observations(wh: Warehouse, staged: DataFrame, load_time: dt.datetime
     with their product's external_id and source), their number and the
     number skipped.
     """
-    products = wh.read("products", PRODUCTS)
-    stored = wh.read("prices", PRICES)
-    flagged = loading.mark_stored(loading.observations(staged, products, load_time), stored).persist()
+    products, table = wh.read("products", PRODUCTS), wh.table("prices")
+    found = loading.observations(staged, products, load_time)
+    stored = table.read(table.parts_of(found))
+    flagged = (found.withColumn("_stored", F.lit(False)) if stored is None else loading.mark_stored(found, stored)).persist()
     try:
         stats = flagged.agg(
             F.count(F.when(~F.col("_stored"), 1)).alias("fresh"),
             F.count(F.when(F.col("_stored"), 1)).alias("skipped"),
         ).first()
         if not stats["fresh"]:
-            return loading.number_observations(flagged.limit(0).drop("_stored"), stored), 0, int(stats["skipped"])
-        fresh = loading.number_observations(flagged.filter(~F.col("_stored")), stored)
-        batch = wh.append("prices", fresh.select(*loading.PRICE_COLUMNS))
+            return loading.number_observations(flagged.limit(0).drop("_stored"), 0), 0, int(stats["skipped"])
+        batch = add_observations(wh, flagged.filter(~F.col("_stored")))
         keys = products.select("product_id", *offers.OFFER_KEY)
         appended = batch.join(keys, "product_id").select(*offers.OFFER_KEY, *loading.PRICE_COLUMNS)
         return appended, int(stats["fresh"]), int(stats["skipped"])

@@ -16,18 +16,19 @@ DEFAULT_DELETED_SOURCE = "lavka"
 def delete_products(wh: Warehouse, deleted_ids: DataFrame) -> list[tuple[str, int, int, int]]:
     """Remove products, their observations and their history rows.
 
-    Each table is rewritten as a new version without the ids (an anti join,
-    so nothing else changes).  Returns ``(table, before, deleted, after)``.
+    Only the parts of a table (days, key buckets) that hold one of the ids are
+    written afresh without them.  Returns ``(table, before, deleted, after)``.
     """
     session.checkpoint_root(wh.spark)
     ids = deleted_ids.select("product_id").distinct()
     report = []
-    for table in ("products", "prices"):
-        current = wh.read(table)
+    for name in ("products", "prices"):
+        table, current = wh.table(name), wh.read(name)
         before = current.count()
-        wh.write_version(table, current.join(ids, "product_id", "left_anti"))
-        after = wh.read(table).count()
-        report.append((table, before, before - after, after))
+        if touched := table.parts_of(current.join(ids, "product_id", "left_semi")):
+            table.replace(table.read(touched).join(ids, "product_id", "left_anti"), touched)
+        after = wh.read(name).count()
+        report.append((name, before, before - after, after))
     hist = wh.read_history()
     if hist is not None:
         days = [r[0] for r in hist.join(ids, "product_id", "left_semi").select("history_date").distinct().collect()]
@@ -98,15 +99,16 @@ def _days_of(rows: DataFrame) -> list:
 
 def _refresh_history(wh: Warehouse, days: list) -> None:
     """Recompute the given days from the stored observations; days without any lose their rows."""
-    touched = wh.read("prices").filter(history.utc_day().isin(days))
-    wh.replace_days(history.daily_rollup(touched).select(*history.HISTORY_COLUMNS), days=days)
+    touched = wh.table("prices").read(days)
+    if touched is not None:
+        wh.replace_days(history.daily_rollup(touched.filter(history.on_days(days))).select(*history.HISTORY_COLUMNS), days=days)
 
 
 def repair_rouble_prices(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Fill in missing and unconverted rouble prices at the rate of their own day.
 
-    Writes the next version of the observations under ``warehouse`` (default: a
-    new folder) and recomputes the history of every day with a repair.  Returns
+    Rewrites the days with a repair under ``warehouse`` (default: a new folder),
+    observations and history alike.  Returns
     one row per faulty observation.
     """
     session.prepare(spark)
@@ -116,8 +118,9 @@ def repair_rouble_prices(spark: SparkSession, data_dir: str, warehouse: str | No
     repairs = wh.read("price_repairs")
     done = repairs.filter("price_rub_new is not null").groupBy("price_id").agg(F.max("price_rub_new").alias("repaired"))
     days = _days_of(before.join(done, "price_id", "left_semi"))
-    wh.write_version("prices", before.join(done, "price_id", "left").withColumn(
-        "price_rub", F.coalesce("repaired", "price_rub")).select(*before.columns))
+    if days:
+        wh.table("prices").replace(wh.table("prices").read(days).join(done, "price_id", "left").withColumn(
+            "price_rub", F.coalesce("repaired", "price_rub")).select(*before.columns))
     _refresh_history(wh, days)
     return repairs
 
@@ -130,10 +133,12 @@ def clean_price_table(spark: SparkSession, data_dir: str, warehouse: str | None
     """
     session.prepare(spark)
     wh = Warehouse(spark, warehouse or session.new_run_dir(spark, "cleaning"), seed_dir=data_dir)
-    before = wh.read("prices")
-    wh.write_version("quarantined_prices", repair.unwanted_observations(before, wh.read("products")))
+    table = wh.table("prices")
+    wh.write_version("quarantined_prices", repair.unwanted_observations(wh.read("prices"), wh.read("products")))
     removed = wh.read("quarantined_prices")
-    same = [before[c].eqNullSafe(removed[c]) for c in ("price_id", "product_id", "price_rub")]
-    wh.write_version("prices", before.join(removed, same, "left_anti"))
+    if days := table.parts_of(removed):
+        before = table.read(days)
+        same = [before[c].eqNullSafe(removed[c]) for c in ("price_id", "product_id", "price_rub")]
+        table.replace(before.join(removed, same, "left_anti"), days)
     _refresh_history(wh, _days_of(removed))
     return removed.select("price_id", "product_id", "reason")

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pricelake import session
 from pricelake.operators import history, moves
 from pricelake.schemas import PRICE_HISTORY, PRICES
-from pricelake.sources.warehouse import BucketedTable, Warehouse
+from pricelake.sources.warehouse import Warehouse, bucketed
 from pricelake.streaming.ledger import BatchLedger, read_batches, write_batch
 
 LATEST_COLUMNS = ["product_id", "price_id", "collected_at", "price", "price_rub", "availability"]
@@ -43,7 +43,7 @@ class PriceStreamState:
         self.root = root.rstrip("/")
         self.buckets = buckets
         self.wh = Warehouse(spark, self.root)
-        self.latest_table = BucketedTable(spark, f"{self.root}/latest", ["product_id"], buckets)
+        self.latest_table = bucketed(spark, f"{self.root}/latest", ["product_id"], buckets)
 
     def latest(self) -> DataFrame:
         stored = self.latest_table.read()
@@ -53,12 +53,12 @@ class PriceStreamState:
 
     def update_latest(self, rows: DataFrame) -> None:
         """Merge a batch into the newest-row state, rewriting only the touched buckets."""
-        current = self.latest_table.read_buckets(self.latest_table.touched(rows))
+        current = self.latest_table.read(self.latest_table.parts_of(rows))
         self.latest_table.replace(moves.merge_latest(current, rows, LATEST_COLUMNS[1:]).select(*LATEST_COLUMNS))
 
     def current_of(self, rows: DataFrame) -> DataFrame | None:
         """Stored newest rows of the products present in ``rows`` (touched buckets only)."""
-        current = self.latest_table.read_buckets(self.latest_table.touched(rows))
+        current = self.latest_table.read(self.latest_table.parts_of(rows))
         if current is None:
             return None
         return current.join(rows.select("product_id").distinct(), "product_id", "left_semi")

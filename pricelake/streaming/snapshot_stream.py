@@ -19,7 +19,7 @@ from pricelake.functions.money import cents_from_double
 from pricelake.operators import currency, history, loading, offers
 from pricelake.schemas import INGESTION_LOG, PRICE_LIMIT, PRODUCTS, SNAPSHOT_ENVELOPE
 from pricelake.sources import snapshots
-from pricelake.sources.warehouse import BucketedTable, PartitionedTable, Warehouse
+from pricelake.sources.warehouse import StoredTable, Warehouse, bucketed
 from pricelake.streaming.ledger import BatchLedger, read_batches, write_batch
 
 OBS_KEY = ["external_id", "source", "collected_at"]
@@ -87,8 +87,8 @@ class SnapshotLoadState:
         self.root = root.rstrip("/")
         self.wh = Warehouse(spark, self.root, seed_dir=seed_dir)
         self.rates = rouble_rates
-        self.stored = PartitionedTable(spark, f"{self.root}/observations", "collected_date")
-        self.products = BucketedTable(spark, f"{self.root}/products", offers.OFFER_KEY, buckets)
+        self.stored = StoredTable(spark, f"{self.root}/observations", "collected_date")
+        self.products = bucketed(spark, f"{self.root}/stream_products", offers.OFFER_KEY, buckets)
 
     def seed_products(self) -> None:
         """Start the bucketed dimension from the stored products (once)."""
@@ -112,7 +112,7 @@ class SnapshotLoadState:
         priced = priced.persist()
         days = [r[0] for r in priced.select("collected_date").distinct().collect()]
         stored = self.observations(days)
-        self.stored.replace(keep_greatest_file(priced if stored is None else stored.unionByName(priced)), [])
+        self.stored.replace(keep_greatest_file(priced if stored is None else stored.unionByName(priced)))
         priced.unpersist()
         return days
 
@@ -123,7 +123,7 @@ class SnapshotLoadState:
         so a file that arrives late never replaces newer data.
         """
         key, newest = offers.OFFER_KEY, offers.latest_per_key(recs)
-        existing = self.products.read_buckets(self.products.touched(newest))
+        existing = self.products.read(self.products.parts_of(newest))
         if existing is None:
             existing = self.spark.createDataFrame([], PRODUCTS).withColumn("seen_at", F.lit(None).cast("timestamp"))
         seen = existing.filter("seen_at is not null").select(*key, "seen_at")

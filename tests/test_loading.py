@@ -96,15 +96,3 @@ def test_appended_values_follow_the_staged_rows(spark, odd):
         assert payload == {"raw_file": s._raw_file, "name_normalized": s.name_normalized}
         parsed = dt.datetime.fromisoformat(s._collected_at).replace(tzinfo=None) if s._collected_at else None
         assert r.collected_at == (parsed or LOAD_TIME)
-
-
-def test_compaction_keeps_rows(spark, sf001):
-    wh = Warehouse(spark, session.new_run_dir(spark, "test-compact"), seed_dir=sf001)
-    staged = _staged(spark, sf001, wh)
-    loading.run_load(wh, staged, LOAD_TIME)
-    before = rows_of(wh.read("prices"))
-    version = wh.compact("prices")
-    assert version == wh.current_version("prices") == 1
-    assert rows_of(wh.read("prices")) == before
-    loading.run_load(wh, staged, LOAD_TIME)  # a rerun after compaction still appends nothing
-    assert rows_of(wh.read("prices")) == before

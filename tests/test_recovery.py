@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricelake import session
@@ -9,7 +10,8 @@ from pricelake.functions import html
 from pricelake.operators import currency, offers
 from pricelake.operators.loading import number_observations, price_loadable
 from pricelake.plans import loading, maintenance
-from pricelake.sources.warehouse import PartitionedTable, Warehouse
+from pricelake.sources import warehouse
+from pricelake.sources.warehouse import StoredTable, Warehouse
 from pricelake.streaming.ledger import read_batches, write_batch
 
 
@@ -29,27 +31,52 @@ def test_rouble_price_that_does_not_fit_is_rejected(spark):
 def test_writes_go_on_after_a_failed_one(spark):
     wh = Warehouse(spark, session.new_run_dir(spark, "test-failed"))
     wh.write_version("t", spark.range(3))
-    spark.range(7).write.parquet(f"{wh.root}/t/v000002/base")
-    wh._fs.delete(wh._Path(f"{wh.root}/t/v000002/base/_SUCCESS"), False)
-    assert wh.read("t").count() == 3
+    fails = spark.range(4).select(F.assert_true(F.col("id") < 3).alias("x"), "id")
+    for write in (wh.write_version, wh.append):
+        with pytest.raises(Exception):
+            write("t", fails)
+        assert wh.read("t").count() == 3
     wh.append("t", spark.range(2))
-    spark.range(7).write.parquet(f"{wh.root}/t/v000001/appends/batch-x")
-    wh._fs.delete(wh._Path(f"{wh.root}/t/v000001/appends/batch-x/_SUCCESS"), False)
     assert wh.read("t").count() == 5
-    assert wh.write_version("t", spark.range(4)) == 3 and wh.read("t").count() == 4
+    wh.write_version("t", spark.range(4))
+    assert wh.read("t").count() == 4 and wh.table("t").version() == 3
 
 
 def test_partitions_keep_their_rows_until_a_write_is_finished(spark):
-    table = PartitionedTable(spark, session.new_run_dir(spark, "test-parts"), "day")
+    table = StoredTable(spark, session.new_run_dir(spark, "test-parts"), "day")
     rows = lambda *r: spark.createDataFrame(r, "v int, day int")
-    table.replace(rows((1, 1), (2, 2), (3, 3)), [])
+    table.replace(rows((1, 1), (2, 2), (3, 3)))
     table.replace(rows((20, 2)), [2, 3])
     assert sorted(map(tuple, table.read().select("v", "day").collect())) == [(1, 1), (20, 2)]
-    table.replace(rows((10, 1)), [1])
-    table._fs.delete(table._Path(f"{table.path}/generation=000000003/_SUCCESS"), False)
+    with pytest.raises(Exception):
+        table.replace(rows((10, 1)).select("day", F.raise_error(F.lit("stop")).alias("v")), [1])
     assert sorted(r.v for r in table.read().collect()) == [1, 20]
     table.replace(rows((11, 1)), [1])
-    assert sorted(r.v for r in table.read([1]).collect()) == [11]
+    table.add(rows((12, 1), (40, 4)))
+    assert sorted(r.v for r in table.read([1]).collect()) == [11, 12]
+
+
+def test_a_table_stays_small_to_list_however_often_it_changes(spark, monkeypatch):
+    monkeypatch.setattr(warehouse, "MOST_FOLDERS", 3)
+    path = session.new_run_dir(spark, "test-many")
+    table = StoredTable(spark, path, "day")
+    for i in range(9):
+        table.add(spark.createDataFrame([(i, 1), (i, i)], "v int, day int"), lambda rows: {"rows": rows.count()})
+    again = StoredTable(spark, path, "day")
+    assert again.version() == table.version() > 9 and again.notes == {"rows": 2}
+    assert sorted(r.v for r in again.read([1]).collect()) == [0, 1, 1, 2, 3, 4, 5, 6, 7, 8]
+    assert max(len(folders) for folders in again._state()["parts"].values()) <= 3 and again.unused()
+
+
+def test_changes_leave_other_parts_of_the_seed_alone(spark):
+    path = session.new_run_dir(spark, "test-seed")
+    spark.createDataFrame([(1, 1), (2, 2), (3, None)], "v int, day int").write.parquet(f"{path}/seed")
+    table = StoredTable(spark, f"{path}/t", "day", seed=f"{path}/seed")
+    table.add(spark.createDataFrame([(10, 1)], "v int, day int"))
+    table.replace(spark.createDataFrame([(20, 2)], "v int, day int"))
+    assert sorted(r.v for r in table.read().collect()) == [1, 3, 10, 20]
+    # A later session goes on without being told of the seed.
+    assert sorted(r.v for r in StoredTable(spark, f"{path}/t", "day").read([1, 3]).collect()) == [1, 10]
 
 
 def test_finished_batch_survives_a_replay(spark):
@@ -60,8 +87,7 @@ def test_finished_batch_survives_a_replay(spark):
 
 
 def test_new_observations_are_numbered_above_the_stored_ones(spark):
-    stored = spark.createDataFrame([(7,), (41,)], "price_id long")
-    ids = [r.price_id for r in number_observations(spark.range(100).repartition(4), stored).collect()]
+    ids = [r.price_id for r in number_observations(spark.range(100).repartition(4), 41).collect()]
     assert min(ids) == 42 and len(set(ids)) == 100
 
 
