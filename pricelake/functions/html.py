@@ -118,6 +118,12 @@ class _Builder(HTMLParser):
         else:
             siblings.append(data)
 
+    def _end_text(self, data):
+        """What is not text, such as a comment, parts the text around it."""
+        self.stack[-1].children.append("")
+
+    handle_comment = handle_decl = handle_pi = unknown_decl = _end_text
+
 
 def find_offers(html: str, profile: Profile, limit: int) -> list[Node]:
     """The first ``limit`` offer elements of a page, in document order."""

@@ -49,18 +49,16 @@ def approx_category_product_counts(
 ) -> DataFrame:
     """The 30-day category averages with a sketch-based distinct product count.
 
-    No shuffle by product: observations join the dimension and aggregate
-    straight into (category, source) groups, each carrying a mergeable HLL
-    sketch.
+    Observations are summed per product before the join; the (category, source)
+    groups carry a mergeable HLL sketch each.
     """
     recent = prices.filter(F.col("collected_at") >= window_start(as_of, days))
-    joined = recent.select("product_id", "price_rub").join(
-        products.select("product_id", "category", "source"), "product_id"
-    )
+    per_product = recent.groupBy("product_id").agg(F.sum("price_rub").alias("s"), F.count("price_rub").alias("c"))
+    joined = per_product.join(products.select("product_id", "category", "source"), "product_id")
     return (
         joined.groupBy("category", "source")
         .agg(
-            money_avg(F.sum("price_rub"), F.count("price_rub")).alias("avg_price_rub"),
+            money_avg(F.sum("s"), F.sum("c")).alias("avg_price_rub"),
             F.hll_sketch_estimate(F.hll_sketch_agg("product_id", SKETCH_LG_K)).alias(
                 "approx_products_count"
             ),
@@ -70,12 +68,11 @@ def approx_category_product_counts(
 
 
 def approx_daily_active_products(prices: DataFrame, products: DataFrame) -> DataFrame:
-    """Rows and approximate distinct products per UTC day and product source."""
-    joined = prices.select("product_id", utc_day().alias("collected_date")).join(
-        products.select("product_id", "source"), "product_id"
-    )
+    """Rows and approximate distinct products per UTC day and product source, counted per product and day first."""
+    per_day = prices.groupBy("product_id", utc_day().alias("collected_date")).agg(F.count(F.lit(1)).alias("n"))
+    joined = per_day.join(products.select("product_id", "source"), "product_id")
     return joined.groupBy("collected_date", "source").agg(
-        F.count(F.lit(1)).alias("observations"),
+        F.sum("n").alias("observations"),
         F.hll_sketch_estimate(F.hll_sketch_agg("product_id", SKETCH_LG_K)).alias("approx_products"),
     )
 

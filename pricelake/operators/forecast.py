@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MIN_POINTS = 3
@@ -73,3 +75,36 @@ def backtest(history: DataFrame, horizon: int = 7) -> DataFrame:
     ).groupBy("days_ahead").agg(
         F.count("*").alias("predictions"), F.avg("miss").alias("mae"),
         F.avg(F.when(F.col("size") != 0, 100 * F.col("miss") / F.col("size"))).alias("mape"), F.avg("naive").alias("naive_mae"))
+
+
+LINE_SUMS = ["n", "x", "y", "xx", "xy"]
+
+
+def line_sums(history: DataFrame, sign: int = 1) -> DataFrame:
+    """What a least-squares line needs to know of each product's points, as whole numbers.
+
+    ``x`` counts days, ``y`` cents.  Sums of new points can be added to stored
+    ones, and with ``sign`` -1 those of replaced points taken off, without any
+    rounding error piling up.
+    """
+    x, y = F.unix_date("history_date").cast("decimal(10,0)"), (F.col("avg_price") * 100).cast("decimal(14,0)")
+    total = lambda c, name: (sign * F.sum(c)).cast("decimal(38,0)").alias(name)
+    return history.filter("avg_price is not null").groupBy("product_id").agg(
+        total(F.lit(1), "n"), total(x, "x"), total(y, "y"), total(x * x, "xx"), total(x * y, "xy"), F.max("history_date").alias("last_date"))
+
+
+def add_sums(*parts: DataFrame) -> DataFrame:
+    """The sums of several sets of points as those of one."""
+    every = reduce(DataFrame.union, [p.select("product_id", *LINE_SUMS, "last_date") for p in parts])
+    return every.groupBy("product_id").agg(
+        *[F.sum(c).cast("decimal(38,0)").alias(c) for c in LINE_SUMS], F.max("last_date").alias("last_date"))
+
+
+def line_value(sums: str, date: Column) -> Column:
+    """Value on ``date`` of the line through the points in a struct of sums; null for fewer than 3 points."""
+    n, x, y = (F.col(f"{sums}.{c}").cast("double") for c in ("n", "x", "y"))
+    whole = lambda text: F.expr(text.replace("@", f"{sums}.")).cast("double")
+    slope = whole("cast(@n as decimal(18,0)) * cast(@xy as decimal(20,0)) - cast(@x as decimal(18,0)) * cast(@y as decimal(20,0))") / whole(
+        "cast(@n as decimal(18,0)) * cast(@xx as decimal(20,0)) - cast(@x as decimal(18,0)) * cast(@x as decimal(20,0))")
+    at = F.unix_date(date).cast("double")
+    return F.when(n >= MIN_POINTS, (y / n + slope * (at - x / n)) / 100)

@@ -91,7 +91,7 @@ def observations(staged: DataFrame, products: DataFrame, load_time: dt.datetime)
     landing file and the normalised name as JSON.
     """
     rows = staged.filter(price_loadable(staged))
-    ids = products.select(*OFFER_KEY, "product_id")
+    ids = products.groupBy(*OFFER_KEY).agg(F.min("product_id").alias("product_id"))  # a repeated key's first product gets them
     resolved = rows.join(ids, _key_match(rows, ids), "inner").select(
         rows["external_id"], rows["source"], ids["product_id"],
         *[rows[c] for c in ("price", "price_rub", "currency", "availability", "_raw_file",

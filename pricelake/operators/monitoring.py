@@ -29,19 +29,23 @@ def collector_daily_health(prices: DataFrame, products: DataFrame) -> DataFrame:
     """Per shop and UTC day: collector runs, observations, products seen, and the
     shares of out-of-stock readings and of readings without a rouble price.
 
-    Observations are first reduced per (product, day, run time), then joined to
-    the dimension, so the join carries at most one row per product and run.
+    Observations are first reduced to one row per product and day, which also
+    holds the times of its runs, then joined to the dimension.  So only the run
+    times are counted as distinct values.
     """
-    per_run = prices.groupBy("product_id", utc_day().alias("collected_date"), "collected_at").agg(
+    per_day = prices.groupBy("product_id", utc_day().alias("collected_date")).agg(
+        F.collect_set("collected_at").alias("times"),
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(~F.col("availability"), 1)).alias("out"),
         F.count(F.when(F.col("price_rub").isNull(), 1)).alias("no_rub"),
     )
-    joined = per_run.join(products.select("product_id", "source"), "product_id")
-    return joined.groupBy("source", "collected_date").agg(
-        F.count_distinct("collected_at").alias("runs"),
+    joined = per_day.join(products.select("product_id", "source"), "product_id")
+    counts = [F.when(F.col("place") == 0, F.col(c)).alias(c) for c in ("n", "out", "no_rub")]
+    runs = joined.select("*", F.posexplode("times").alias("place", "time")).select("source", "collected_date", "time", *counts)
+    return runs.groupBy("source", "collected_date").agg(
+        F.count_distinct("time").alias("runs"),
         F.sum("n").alias("observations"),
-        F.count_distinct("product_id").alias("products"),
+        F.count("n").alias("products"),
         F.round(F.sum("out") / F.sum("n"), 4).alias("out_of_stock_share"),
         F.round(F.sum("no_rub") / F.sum("n"), 4).alias("missing_rouble_share"),
     )

@@ -34,10 +34,12 @@ def source_price_gaps(links: DataFrame, products: DataFrame, prices: DataFrame)
 def suggest_item_links(products: DataFrame, links: DataFrame, min_similarity: float = 0.5) -> DataFrame:
     """For each product without a link, the item of the most similarly named product of another shop.
 
-    Names are compared as sets of words within a category.  Two sets that are
-    similar enough share one of their rarest words, so products meet on those
-    alone and common words join nothing.  Products of one shop with the same
-    words are compared once.
+    Names are compared as sets of words within a category.  The sizes of two sets
+    tell how many words they must share, and so how many of each one's rarest
+    words are enough to find the other by.  Products meet on those alone, apart
+    for each pair of sizes; a common word joins names only if they could be
+    similar by it alone.  Products of one shop with the same words are compared
+    once.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
@@ -55,17 +57,21 @@ def suggest_item_links(products: DataFrame, links: DataFrame, min_similarity: fl
     each = names.select(*group, "linked", "open", F.explode("words").alias("word"))
     rarity = each.groupBy("category", "word").agg(F.count("*").alias("names"))
     place = F.row_number().over(Window.partitionBy(*group).orderBy("names", "word"))
-    # Of n words at least n * min_similarity are shared, so one of the others and one more must match.
-    needed = F.size("words") - F.ceil(F.size("words") * F.lit(min_similarity) - 1e-9) + 1
-    rare = each.join(rarity, ["category", "word"]).withColumn("place", place).filter(F.col("place") <= needed)
+    # Sets of n and m words share at least s / (1 + s) * (n + m) of them, so all but so many of the rarest may differ.
+    n, s = F.size("words"), min_similarity
+    sizes = F.sequence(F.ceil(n * s - 1e-9).cast("int"), F.floor(n / s + 1e-9).cast("int"))
+    needed = n - F.ceil((n + F.col("other_size")) * (s / (1 + s)) - 1e-9) + 1
+    rare = each.join(rarity, ["category", "word"]).withColumn("place", place).withColumn("other_size", F.explode(sizes)).filter(
+        F.col("place") <= needed)
 
-    ours = rare.filter("open").select("category", "word", "source", "words")
+    ours = rare.filter("open").select("category", "word", n.alias("our_size"), F.col("other_size").alias("their_size"), "source", "words")
     theirs = rare.filter("linked is not null").select(
-        "category", "word", F.col("source").alias("their_source"), F.col("words").alias("their_words"), "linked")
+        "category", "word", F.col("other_size").alias("our_size"), n.alias("their_size"),
+        F.col("source").alias("their_source"), F.col("words").alias("their_words"), "linked")
     shared = F.size(F.array_intersect("words", "their_words"))
     similarity = shared / (F.size("words") + F.size("their_words") - shared)
     best = (
-        ours.join(theirs, ["category", "word"]).filter("source <> their_source").withColumn("similarity", similarity)
+        ours.join(theirs, ["category", "word", "our_size", "their_size"]).filter("source <> their_source").withColumn("similarity", similarity)
         .filter(F.col("similarity") >= min_similarity).groupBy(*group)
         .agg(F.max(F.struct("similarity", -F.col("linked.product_id"), "linked")).alias("best"))
     )

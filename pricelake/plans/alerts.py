@@ -28,9 +28,11 @@ def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_alert_check(warehouse: Warehouse, prices_df: DataFrame, products_df: DataFrame) -> DataFrame:
     """The scheduled check: alerts among the leading rises, delivered to the outbox.
 
-    Returns the alerts as raised; a failed delivery is logged, not raised.
+    Returns the alerts as raised, which are stored as the newest check; a failed
+    delivery is logged, not raised.
     """
-    found = _alerts(prices_df, products_df, SCHEDULED_CANDIDATES)
+    warehouse.write_version("raised_alerts", _alerts(prices_df, products_df, SCHEDULED_CANDIDATES))
+    found = warehouse.read("raised_alerts")
     outbox.deliver_logged(warehouse, found)
     return found.select("product_id", "change_pct", "message")
 

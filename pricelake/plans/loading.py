@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pricelake.sources.tables import read_table
 from pricelake.sources.warehouse import Warehouse
 
 DEFAULT_LOAD_TIME = dt.datetime(2024, 5, 30, 0, 0, 0)
+MISSED_RUNS = (dt.datetime(2024, 5, 20), dt.datetime(2024, 5, 27), dt.datetime(2024, 6, 10))
 
 
 def _warehouse(spark: SparkSession, data_dir: str, label: str, warehouse: str | None) -> Warehouse:
@@ -26,10 +28,16 @@ def _warehouse(spark: SparkSession, data_dir: str, label: str, warehouse: str |
     return Warehouse(spark, warehouse or session.new_run_dir(spark, label), seed_dir=data_dir)
 
 
+def _landed(spark: SparkSession, data_dir: str, before: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """Collector files and rate responses, all or those that had arrived before a time."""
+    files, responses = read_table(spark, data_dir, "offer_snapshots"), read_table(spark, data_dir, "rate_responses")
+    if before is None:
+        return files, responses
+    return files.filter(F.col("landed_at") < F.lit(before)), responses.filter(F.col("fetched_at") < F.lit(before))
+
+
 def _stage(wh: Warehouse, data_dir: str) -> DataFrame:
-    spark = wh.spark
-    return write_staging(wh, read_table(spark, data_dir, "offer_snapshots"),
-                         read_table(spark, data_dir, "rate_responses"))
+    return write_staging(wh, *_landed(wh.spark, data_dir))
 
 
 def load_products(wh: Warehouse, staged: DataFrame, load_time: dt.datetime) -> dict[str, int]:
@@ -143,23 +151,18 @@ def load_staging(spark: SparkSession, data_dir: str, load_time: dt.datetime = DE
     return spark.createDataFrame([tuple(int(counts[c]) for c in cols)], ", ".join(f"{c} bigint" for c in cols))
 
 
-def scheduled_run(wh: Warehouse, data_dir: str, as_of: dt.datetime) -> list[tuple[str, int]]:
-    """Stage, load, refresh the newest loaded day's history and raise alerts.
+def load_and_refresh(wh: Warehouse, staged: DataFrame, as_of: dt.datetime) -> list[tuple[str, int]]:
+    """Load staged offers, refresh the newest loaded day's history and raise alerts.
 
-    Stages run in order and an exception stops the later ones.
+    Returns each stage with its row count.  Stages run in order and an
+    exception stops the later ones.
     """
-    staged = _stage(wh, data_dir)
     counts, appended = run_load(wh, staged, as_of)
-    report = [("staged", counts["staged"]), ("loaded", counts["prices_appended"])]
-    newest = appended.agg(F.max("collected_at")).first()[0]
+    newest = appended.agg(F.max("collected_at")).first()[0] if counts["prices_appended"] else None
     prices = wh.read("prices", PRICES)
-    history_rows = 0
-    if newest is not None:
-        history_rows = run_refresh(wh, prices, newest.date())
-    report.append(("history", history_rows))
+    history_rows = run_refresh(wh, prices, newest.date()) if newest is not None else 0
     found = alert_jobs.run_alert_check(wh, prices, wh.read("products", PRODUCTS))
-    report.append(("alerts", found.count()))
-    return report
+    return [("staged", counts["staged"]), ("loaded", counts["prices_appended"]), ("history", history_rows), ("alerts", found.count())]
 
 
 def batch_refresh_run(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_LOAD_TIME,
@@ -167,7 +170,27 @@ def batch_refresh_run(spark: SparkSession, data_dir: str, as_of: dt.datetime = D
     """The scheduled end-to-end run, one row per stage with its row count."""
     session.prepare(spark)
     wh = _warehouse(spark, data_dir, "batch-run", warehouse)
-    return spark.createDataFrame(scheduled_run(wh, data_dir, as_of), "stage string, rows bigint")
+    return spark.createDataFrame(load_and_refresh(wh, _stage(wh, data_dir), as_of), "stage string, rows bigint")
+
+
+def catch_up_runs(spark: SparkSession, data_dir: str, run_times: Sequence[dt.datetime] = MISSED_RUNS,
+    warehouse: str | None = None) -> DataFrame:
+    """Make up for missed scheduled runs, oldest first, one row per run and stage with its row count.
+
+    Each run sees only what had arrived by its own time and continues from the
+    tables that the one before left under ``warehouse``.  A run that is repeated
+    there adds nothing.  Before any record has arrived a run changes nothing.
+    """
+    session.prepare(spark)
+    wh, report = _warehouse(spark, data_dir, "catch-up", warehouse), []
+    for at in sorted(run_times):
+        files, responses = _landed(spark, data_dir, at)
+        if snapshots.scan_records(files).isEmpty():
+            stages = [(stage, 0) for stage in ("staged", "loaded", "history", "alerts")]
+        else:
+            stages = load_and_refresh(wh, write_staging(wh, files, responses), at)
+        report += [(at, *stage) for stage in stages]
+    return spark.createDataFrame(report, "run_time timestamp, stage string, rows bigint")
 
 
 def collect_and_refresh(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_LOAD_TIME,
@@ -184,11 +207,5 @@ def collect_and_refresh(spark: SparkSession, data_dir: str, as_of: dt.datetime =
     collected = report.agg(F.sum("offers")).first()[0] or 0
     files = snapshots.read_snapshot_files(spark, landing)
     staged = write_staging(wh, files, read_table(spark, data_dir, "rate_responses"))
-    counts, appended = run_load(wh, staged, as_of)
-    stages = [("collected", int(collected)), ("staged", counts["staged"]), ("loaded", counts["prices_appended"])]
-    newest = appended.agg(F.max("collected_at")).first()[0]
-    prices = wh.read("prices", PRICES)
-    stages.append(("history", run_refresh(wh, prices, newest.date()) if newest is not None else 0))
-    found = alert_jobs.run_alert_check(wh, prices, wh.read("products", PRODUCTS))
-    stages.append(("alerts", found.count()))
+    stages = [("collected", int(collected)), *load_and_refresh(wh, staged, as_of)]
     return spark.createDataFrame(stages, "stage string, rows bigint")

@@ -11,6 +11,7 @@ from pricelake.sources.tables import read_table
 from pricelake.sources.warehouse import Warehouse
 
 DEFAULT_DELETED_SOURCE = "lavka"
+MARTS = ["mart_daily_category_prices", "mart_price_trends"]
 
 
 def delete_products(wh: Warehouse, deleted_ids: DataFrame) -> list[tuple[str, int, int, int]]:
@@ -57,15 +58,11 @@ def delete_products_cascade(spark: SparkSession, data_dir: str, product_ids: lis
 def publish_marts(wh: Warehouse, prices_df: DataFrame, products_df: DataFrame) -> list[tuple[str, str, int]]:
     """Publish the cleaned views and rebuild both marts in full.
 
-    The views are registered under their names; each mart is written as a new
-    table version and registered as a view over that version, so it is
-    readable by name afterwards.  Returns ``(name, kind, rows)``.
+    Views belong to the session; marts are tables of the catalogue, so other
+    sessions read them by name too.  Returns ``(name, kind, rows)``.
     """
     spark = wh.spark
-    stg_p = dimension.stg_prices(prices_df)
-    stg_d = dimension.stg_products(products_df)
-    stg_p.createOrReplaceTempView("stg_prices")
-    stg_d.createOrReplaceTempView("stg_products")
+    name_views(prices_df, products_df)
     marts = {
         "mart_daily_category_prices": categories.daily_category_prices(
             spark.table("stg_prices"), spark.table("stg_products")
@@ -78,16 +75,44 @@ def publish_marts(wh: Warehouse, prices_df: DataFrame, products_df: DataFrame) -
     ]
     for name, df in marts.items():
         wh.write_version(name, df)
-        table = wh.read(name)
-        table.createOrReplaceTempView(name)
+        name_mart(wh, name)
         out.append((name, "table", spark.table(name).count()))
     return out
 
 
-def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_views(prices_df: DataFrame, products_df: DataFrame) -> None:
+    """Publish the cleaned observations and products as ``stg_prices`` and ``stg_products``."""
+    dimension.stg_prices(prices_df).createOrReplaceTempView("stg_prices")
+    dimension.stg_products(products_df).createOrReplaceTempView("stg_products")
+
+
+def name_mart(wh: Warehouse, name: str) -> None:
+    """Make the catalogue's table ``name`` show the newest content of a stored mart."""
+    spark, folder = wh.spark, wh.table(name).folder()
+    spark.catalog.dropTempView(name)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=folder, source="parquet")
+
+
+def open_warehouse(spark: SparkSession, warehouse: str, seed_dir: str | None = None) -> list[str]:
+    """Name the views and marts stored under ``warehouse`` in a session whose catalogue does not know them; returns the names."""
+    wh = Warehouse(session.prepare(spark), warehouse, seed_dir)
+    names = [name for name in MARTS if wh.table(name).exists()]
+    for name in names:
+        name_mart(wh, name)
+    if (prices_df := wh.read("prices")) is not None and (products_df := wh.read("products")) is not None:
+        name_views(prices_df, products_df)
+        names += ["stg_prices", "stg_products"]
+    return names
+
+
+def build_marts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Mart build over the stored tables; one row per published object."""
     session.prepare(spark)
-    wh = Warehouse(spark, session.new_run_dir(spark, "marts"), seed_dir=data_dir)
+    wh = Warehouse(spark, warehouse or session.new_run_dir(spark, "marts"), seed_dir=data_dir)
     report = publish_marts(wh, wh.read("prices"), wh.read("products"))
     return spark.createDataFrame(report, "name string, kind string, rows bigint")
 

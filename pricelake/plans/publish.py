@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake import session
-from pricelake.operators import history
 from pricelake.plans.maintenance import publish_marts
 from pricelake.sources.tables import read_table
 from pricelake.sources.warehouse import Warehouse
@@ -15,27 +14,18 @@ from pricelake.sources.warehouse import Warehouse
 def publish_warehouse(wh: Warehouse, data_dir: str) -> list[tuple[str, str, int, str]]:
     """Copy the stored tables into the warehouse layout and publish views and marts.
 
-    ``prices`` is laid out by UTC collection day, so day-bounded reads (a
-    30-day window, one day's refresh) prune partitions instead of scanning
-    the whole history; the other tables are written as plain versions.
-    Every object is registered under its name for SQL.  Returns the
+    ``prices`` is laid out by UTC collection day, so that one day can be read or
+    changed alone.  Every object is registered under its name for SQL.  Returns the
     catalogue: (name, kind, rows, location).
     """
     spark = wh.spark
     catalogue = []
-    for name in ("products", "currency_rates"):
+    for name in ("products", "currency_rates", "prices"):
         wh.write_version(name, read_table(spark, data_dir, name))
         table = wh.read(name)
         table.createOrReplaceTempView(name)
         catalogue.append((name, "table", table.count(), f"{wh.root}/{name}"))
-    prices_dir = f"{wh.root}/prices_by_day"
-    (read_table(spark, data_dir, "prices").withColumn("collected_date", history.utc_day())
-     .hint("rebalance", "collected_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("collected_date").parquet(prices_dir))
-    prices_df = spark.read.parquet(prices_dir)
-    prices_df.createOrReplaceTempView("prices")
-    catalogue.append(("prices", "table", prices_df.count(), prices_dir))
-    for name, kind, rows in publish_marts(wh, prices_df.drop("collected_date"), wh.read("products")):
+    for name, kind, rows in publish_marts(wh, wh.read("prices"), wh.read("products")):
         catalogue.append((name, kind, rows, f"{wh.root}/{name}" if kind == "table" else ""))
     return catalogue
 

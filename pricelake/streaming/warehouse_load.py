@@ -26,6 +26,7 @@ from pricelake.streaming.ledger import BatchLedger, write_batch
 from pricelake.streaming.snapshot_stream import SnapshotLoadState, counted_records
 
 READING = ["product_id", "collected_at"]
+VALUES = ["price", "price_rub", "currency", "availability"]
 PAIR_COLUMNS = ["product_id", "price_id", "collected_at", "price_rub"]
 MOVE_SCHEMA = """external_id string, source string, observations_added long, latest_collected_at timestamp,
     price_latest decimal(12,2), price_prev decimal(12,2), change_pct decimal(20,2), alert boolean"""
@@ -85,11 +86,13 @@ class WarehouseLoad:
         there = table.read(days)
         there = self.spark.createDataFrame([], PRICES) if there is None else there
         given = there.filter(~_streamed()).select(*READING).distinct()
-        ours = there.filter(_streamed()).select(*READING, "price_id", F.col("raw_payload").alias("old_payload"))
+        ours = there.filter(_streamed()).select(*READING, "price_id", F.struct(*VALUES).alias("stored"))
         merged = wanted.filter(~unfit).join(given, READING, "left_anti").join(ours, READING, "full").persist()
         try:
-            changed = merged.filter("price_id is not null and not (old_payload <=> raw_payload)").select("product_id").distinct()
-            changed = self.spark.createDataFrame(changed.collect(), "product_id long")  # corrections of one batch of files
+            # Written before anything changes, so that a batch run again still knows them.
+            changed = merged.filter(F.col("price_id").isNotNull() & ~F.col("stored").eqNullSafe(F.struct(*VALUES)))
+            write_batch(changed.select("product_id").distinct(), f"{self.wh.root}/corrected_products", batch_id)
+            changed = self.spark.read.schema("product_id long").parquet(f"{self.wh.root}/corrected_products/batch_id={batch_id}")
             new = merged.filter("price_id is null")
             if not new.isEmpty():
                 add_observations(self.wh, new)
