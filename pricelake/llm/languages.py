@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ SAMPLE_DOCUMENTS = 4000
 SLOT_DOCUMENTS = 500
 SWITCH_PENALTY = 20.0
 UNSEEN = 0.01
-GROUP_WORDS = 1 << 20
+GROUP_SCORES = 1 << 22
 
 # First and last code points of the letters of each script.
 SCRIPTS = {
@@ -40,7 +41,7 @@ SCRIPTS = {
     "hangul": [(0x1100, 0x11FF), (0xAC00, 0xD7AF)],
     "han": [(0x3400, 0x9FFF)],
 }
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 FIRST_OF_SCRIPT = re.compile("|".join(
     f"(?P<{name}>[" + "".join(f"{chr(a)}-{chr(b)}" for a, b in ranges) + "])" for name, ranges in SCRIPTS.items()))
 OTHER_SCRIPT = re.compile("[Ͱ-᷿ἀ-￿\U00010000-\U0010ffff]")
@@ -95,7 +96,7 @@ def best_paths(scores: list[np.ndarray], penalty: float) -> list[np.ndarray]:
     table = np.zeros((steps, many, n), np.float32)
     for k, own in enumerate(scores):
         table[: len(own), k] = own
-    changed, source = np.empty((steps, many, n), bool), np.empty((steps, many), np.int8)
+    changed, source = np.empty((steps, many, n), bool), np.empty((steps, many), np.int32)
     value = np.zeros((many, n), np.float32)
     for t in range(steps):
         source[t] = value.argmax(1)
@@ -103,7 +104,7 @@ def best_paths(scores: list[np.ndarray], penalty: float) -> list[np.ndarray]:
         np.less(value, moved, out=changed[t])
         value = np.maximum(value, moved)
         value += table[t]
-    path, rows = np.empty((steps, many), np.int8), np.arange(many)
+    path, rows = np.empty((steps, many), np.int32), np.arange(many)
     state = value.argmax(1)
     for t in range(steps - 1, -1, -1):
         path[t] = state
@@ -181,7 +182,7 @@ def _labelled(model: LanguageModel, penalty: float) -> Callable:
                     rows.append((doc, "und", 0.0, []))
             texts.sort(key=lambda x: len(x[1]))
             while texts:  # texts of like length share the steps of a search
-                many = max(1, min(256, GROUP_WORDS // len(texts[-1][1])))
+                many = max(1, min(256, GROUP_SCORES // texts[-1][1].size))
                 group, texts = texts[-many:], texts[:-many]
                 for (doc, _, sizes), path in zip(group, best_paths([x[1] for x in group], penalty)):
                     share = np.bincount(path, weights=sizes, minlength=len(model.languages))

@@ -24,7 +24,7 @@ MEASURES: dict[str, tuple[str, float]] = {
     "capitals": ("n_capitals / greatest(word_chars, 1)", 0.1),
 }
 FENCE = 3.0
-LEAST_DOCUMENTS = 200
+LANGUAGE_WEIGHT = 200
 MOST_BROADCAST = 100_000
 
 
@@ -71,8 +71,9 @@ def adaptive_limits(counts: DataFrame) -> DataFrame:
     """Limits ``low_*`` and ``high_*`` of each measure per ``lang`` and ``source``.
 
     A limit lies ``FENCE`` spreads (between the quartiles) outside the
-    quartiles.  Groups of fewer than ``LEAST_DOCUMENTS`` take those of their
-    language, whose sketch is merged from the sketches of its sources.
+    quartiles.  A group's quartiles are drawn towards those of its language, whose
+    sketch is merged from the sketches of its sources, as if ``LANGUAGE_WEIGHT``
+    documents held the latter: the fewer documents a group has, the more so.
     """
     worded = counts.filter("n_words > 0")
     sketches = stored(worded.groupBy("lang", "source").agg(
@@ -81,8 +82,10 @@ def adaptive_limits(counts: DataFrame) -> DataFrame:
     both = sketches.join(merged, sketches["lang"].eqNullSafe(merged["lang"])).drop(merged["lang"])
     limits = []
     for measure, (_, least) in MEASURES.items():
-        sketch = F.when(F.col("documents") >= LEAST_DOCUMENTS, F.col(measure)).otherwise(F.col(f"all_{measure}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high = (
+            (F.col("documents") * F.kll_sketch_get_quantile_double(measure, F.lit(q))
+             + LANGUAGE_WEIGHT * F.kll_sketch_get_quantile_double(f"all_{measure}", F.lit(q))) / (F.col("documents") + LANGUAGE_WEIGHT)
+            for q in (0.25, 0.75))
         room = FENCE * F.greatest(high - low, F.lit(least))
         limits += [(low - room).alias(f"low_{measure}"), (high + room).alias(f"high_{measure}")]
     return both.select("lang", "source", *limits)

@@ -93,7 +93,8 @@ def remove_repeated_spans(docs: DataFrame, size: int = 3, least_words: int = LEA
     keyed = docs.select("doc_id", F.coalesce(F.xxhash64("text"), F.lit(0)).alias("text_key"), "text")
     runs = stored(keyed.mapInArrow(_runs(size, least_words), "doc_id long, text_key long, run int, hash long"), "sentence-runs")
     place = F.struct("doc_id", "text_key", "run")
-    first = runs.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first <> last").select("hash", "first")
+    # Written first: with a plain table on either side Spark can split the join of a sentence that stands in every document.
+    first = stored(runs.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first <> last").select("hash", "first"), "first-runs")
     later = (
         runs.join(first, "hash").filter(~place.eqNullSafe(F.col("first"))).groupBy(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text"))
         .agg(F.collect_set("run").alias("runs"))

@@ -31,6 +31,17 @@ def test_limits_reject_what_is_unusual(table):
     assert quality.judge_quality(table([])).count() == 0
 
 
+def test_limits_grow_steadily_with_the_size_of_a_group(spark):
+    """One more document never makes a group change from its language's limits to its own."""
+    def low(n):
+        rows = [(lang, source, 100, 100 * size, 0, 10, 0, 0, 0) for lang, source, size, many in (("en", "big", 4, 1000), ("en", "small", 9, n)) for _ in range(many)]
+        counts = spark.createDataFrame(rows, "lang string, source string, " + ", ".join(f"{c} long" for c in quality.COUNTS))
+        return quality.adaptive_limits(counts).filter("source = 'small'").first()["low_word_length"]
+
+    limits = [low(n) for n in (2, 199, 200, 5000)]
+    assert limits == sorted(limits) and limits[2] - limits[1] < 0.02 < limits[3] - limits[0]
+
+
 def test_windows_of_items_are_found(spark, table):
     words = [f"w{k}" for k in range(60)]
     items = spark.createDataFrame([(1, " ".join(words[:20])), (2, "Short item"), (3, None), (4, "..."), (1, " ".join(words[:20]))], "item_id long, text string")
@@ -96,6 +107,21 @@ def test_languages_and_mixed_text(spark):
     assert {r.lang_pred for r in languages.identify_languages(docs.select("doc_id", "text"), empty).collect()} == {"und"}
 
 
+def test_hundreds_of_languages(spark):
+    rng = random.Random(9)
+    own = {f"l{k:03d}": [_made_up(rng, "abcdefghijklmnop", 1) for _ in range(12)] for k in range(300)}
+    rows = [(k, " ".join(rng.choices(own[lang], k=80)), lang) for k, lang in enumerate(list(own) * 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in languages.identify_languages(docs, languages.learn_languages(docs, F.lit(True))).collect()}
+    assert sum(found[k] == lang for k, _, lang in rows) > 0.97 * len(rows) and len(set(found.values())) > 290
+
+
+def test_signs_are_no_letters(spark):
+    docs = spark.createDataFrame([(k, t, "aa") for k, t in enumerate(["abc abd", "½", "② ³ 7", "ª", "字"])], "doc_id long, text string, lang string")
+    found = languages.identify_languages(docs, languages.learn_languages(docs, F.col("doc_id") == 0))
+    assert [r.lang_pred for r in found.orderBy("doc_id").collect()] == ["aa", "und", "und", "aa", "aa"]
+
+
 def test_rare_languages_are_learnt(spark):
     rng = random.Random(6)
     rows = [(k, _made_up(rng, "vwxyz" if k % 200 == 7 else "abcde", 60), "rare" if k % 200 == 7 else "usual") for k in range(800)]
@@ -120,5 +146,41 @@ def test_toxic_words_are_learnt_from_document_labels(spark):
     assert all((found[k].score >= 0.3) == bool(toxic) for k, toxic in marks)
     assert found[592].spans[0].words == "nastyword" and found[900].score == found[901].score == 0
     assert toxicity.without_toxic(docs, model).count() == 525
+    late = spark.createDataFrame([(902, "jab " * 5000 + "nastyword " + "cab " * 5000), (903, "jab " * 5000), (903, "jab")], docs.schema)
+    assert [r.score >= 0.3 for r in toxicity.score_toxicity(late, model).orderBy("doc_id").collect()] == [True, False, False]
     nothing = toxicity.learn_toxicity(docs, labels.limit(0), F.lit(True))
     assert toxicity.score_toxicity(docs, nothing).filter("score > 0").count() == 0
+
+
+def test_words_of_a_toxic_stem_and_late_ones_are_learnt(spark):
+    """Words made up for the test; each ending is rare, and evidence stands behind many other evident words."""
+    rng = random.Random(4)
+    ends = [_made_up(rng, "klmno", 1) for _ in range(150)]
+    rows = []
+    for k in range(900):
+        words = _made_up(rng, "abcdefghij", 60).split()
+        if k % 6 == 0:
+            words[55] = "nasty" + rng.choice(ends)
+        rows.append((k, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 6 = 0) as toxic")
+    found = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels, F.col("doc_id") < 600)).filter("doc_id >= 600")
+    assert {r.doc_id for r in found.filter("score >= 0.3").collect()} == set(range(600, 900, 6))
+
+
+def test_chain_weights_are_those_of_all_tag_sequences():
+    """Marginals against a sum over every way to tag a window."""
+    import itertools
+
+    import numpy as np
+
+    rng = np.random.default_rng(1)
+    features, weights, changes = rng.normal(size=(2, 5, 3)), rng.normal(size=3), rng.normal(size=(2, 2))
+    tags, _ = toxicity._tag_chances(features, weights, changes)
+    for window, got in zip(features, tags):
+        total = np.zeros(5)
+        everything = 0.0
+        for way in itertools.product((0, 1), repeat=5):
+            chance = np.exp(sum(window[t] @ weights for t in range(5) if way[t]) + sum(changes[a, b] for a, b in zip(way, way[1:])))
+            total, everything = total + chance * np.array(way), everything + chance
+        assert np.allclose(got[:, 1], total / everything)
