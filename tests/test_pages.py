@@ -27,6 +27,14 @@ def test_card_fallbacks():
         == [(0, "9", "A &B", 0.0)]
 
 
+def test_comments_part_text():
+    name = "Foo <!-- c --> Bar"
+    assert H.extract(f'<div data-nm-id="9"><b class="goods-name">{name}</b></div>', H.PRODUCT_CARDS)[0][2] == "FooBar"
+    assert H.extract(f'<div data-widget="searchResultsV2"><a>{name}</a></div>', H.RESULT_TILES)[0][2] == "FooBar"
+    assert H.extract(f"<article><h3>{name}</h3></article>", H.ARTICLES)[0][2] == "FooBar"
+    assert H.extract(f'<a href="/product/1">{name}</a>', H.PRODUCT_LINKS)[0][2] == "Foo Bar"
+
+
 def test_truncated_page_is_read_as_far_as_it_goes():
     page = CARD.format(i=1) + '<div data-nm-id="2"><span class="goods-name">Cut'
     assert H.extract(page, H.PRODUCT_CARDS) == [(0, "1", "Item 1", 1219.0), (1, "2", "Cut", 0.0)]
