@@ -1,14 +1,17 @@
 """Near-duplicate documents by SimHash fingerprints, linked through BK-trees.
 
-Two fingerprints that differ in at most ``radius`` bits agree on at least three
-of ``radius + 3`` blocks of bits, so fingerprints meet in buckets keyed by every
-choice of three blocks.  Each bucket is cut into shards of bounded size; the
-tree of a shard goes to every other shard of its bucket, and a search follows
-only the edges whose distance can hold a match.
+Two fingerprints that differ in at most ``radius`` bits agree on at least ``c``
+of ``radius + c`` blocks of bits, so fingerprints meet in buckets keyed by the
+first bits of every choice of ``c`` blocks.  The keys are just long enough for a
+bucket to hold some hundreds of fingerprints: trees find the matches there.
+Each bucket is cut into shards of bounded size; the tree of a shard goes to
+every other shard of its bucket, and a search follows only the edges whose
+distance can hold a match.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -21,6 +24,8 @@ from pricelake.llm.components import connected_components
 from pricelake.llm.running import prepare, stored
 
 SHARD = 2048
+# Fingerprints that an average bucket holds.
+BUCKET = 256
 CHUNK = 1 << 16
 
 
@@ -53,14 +58,24 @@ def _fingerprints(shingle: int):
     return run
 
 
-def bucket_keys(bits: Column, radius: int) -> Column:
-    """One hash per choice of three of ``radius + 3`` blocks: of the choice and the bits in it."""
-    n = radius + 3
+def bucket_masks(radius: int, many: int) -> list[int]:
+    """Bits that key a bucket, one mask per choice of agreeing blocks, for ``many`` distinct fingerprints.
+
+    Fewer agreeing blocks mean fewer buckets to be in, more of them allow longer
+    keys.  Any choice finds every match.
+    """
+    wanted = max(0, math.ceil(math.log2(max(many, 1) / BUCKET)))
+    agree = next((c for c in (1, 2) if c * (64 // (radius + c)) >= wanted), 3)
+    width, n = -(-wanted // agree), radius + agree
     edges = [64 * k // n for k in range(n + 1)]
-    blocks = [((1 << b) - (1 << a)) for a, b in zip(edges, edges[1:])]
-    masks = [sum(chosen) for chosen in combinations(blocks, 3)]
+    blocks = [(1 << min(b, a + width)) - (1 << a) for a, b in zip(edges, edges[1:])]
+    return sorted({sum(chosen) for chosen in combinations(blocks, agree)})
+
+
+def bucket_keys(bits: Column, masks: list[int]) -> Column:
+    """One hash per mask: of its number and the bits in it."""
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    return F.array(*[F.xxhash64(F.lit(k), bits.bitwiseAND(F.lit(m))) for k, m in enumerate(signed)])
+    return F.array(*[F.xxhash64(F.lit(k), bits.bitwiseAND(F.lit(m).cast("long"))) for k, m in enumerate(signed)])
 
 
 class Tree:
@@ -143,7 +158,8 @@ def _search(radius: int):
 
 def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
     """Links ``a, b`` between distinct fingerprints (column ``bits``) that connect all within ``radius`` bits."""
-    keyed = prints.select("bits", F.explode(bucket_keys(F.col("bits"), radius)).alias("key"))
+    masks = bucket_masks(radius, prints.count())
+    keyed = prints.select("bits", F.explode(bucket_keys(F.col("bits"), masks)).alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
     shards = F.ceil(F.col("size") / SHARD).cast("int")
     dealt = (

@@ -1,6 +1,10 @@
 """Near copies, repeated passages and repeated sentences against brute force."""
 
 import random
+import re
+
+import xxhash
+from pyspark.sql import functions as F
 
 from pricelake.llm import sentences, simhash, suffixes
 from pricelake.llm.components import connected_components
@@ -97,6 +101,46 @@ def test_fingerprint_groups_match_brute_force(table):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted({c for _, c in want})
 
 
+def _plain_fingerprint(text):
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    parts = [" ".join(words[k : k + 3]) for k in range(max(1, len(words) - 2))] if words else []
+    hashes = [xxhash.xxh64_intdigest(p.encode(), 42) for p in parts]
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
+def test_fingerprints_match_their_definition():
+    for _, text in [*_texts(8), (0, "ÉTÉ Ünder\x0bA\x1cb C"), (0, "one TWO"), (0, "\u2003 x\u00a0y z w")]:
+        assert simhash.fingerprint(text, 3) == _plain_fingerprint(text)
+
+
+def test_trees_search_buckets_of_many_fingerprints(spark):
+    rng = random.Random(6)
+    prints = {rng.getrandbits(64) for _ in range(20_000)}
+    pairs = set()
+    for bits in rng.sample(sorted(prints), 300):
+        flips = rng.sample(range(64), rng.randint(1, 4))
+        other = bits ^ sum(1 << k for k in flips)
+        pairs |= {(bits, other)} if len(flips) < 4 else set()
+        prints.add(other)
+    signed = lambda x: x - (1 << 64) if x >> 63 else x
+    table = spark.createDataFrame([(signed(x),) for x in prints], "bits long")
+    found = {frozenset(r) for r in simhash.fingerprint_links(table, 3).collect()}
+    assert found == {frozenset(map(signed, p)) for p in pairs}
+    keys = simhash.bucket_keys(F.col("bits"), simhash.bucket_masks(3, len(prints)))
+    sizes = table.select(F.explode(keys).alias("key")).groupBy("key").count()
+    assert 100 < sizes.agg(F.avg("count")).first()[0] <= simhash.BUCKET
+
+
+def test_buckets_miss_no_match_at_any_size():
+    rng = random.Random(7)
+    for many in [0, 1, 10**3, 10**6, 10**8, 10**10, 10**13]:
+        for radius in [0, 1, 3, 6]:
+            masks = simhash.bucket_masks(radius, many)
+            for _ in range(200):
+                changed = sum(1 << k for k in rng.sample(range(64), radius))
+                assert any(not changed & m for m in masks)
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 101), (7, 7), (None, 3)], "a long, b long")
     assert {r.node: r.root for r in connected_components(links).collect()} == {**{k: 0 for k in range(1, 41)}, 101: 100}
