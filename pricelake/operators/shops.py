@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.functions.money import pct_change
+from pricelake.functions.money import money_avg, pct_change
 from pricelake.functions.text import normalize_name
 from pricelake.operators.dimension import clean_label
+from pricelake.operators.history import utc_day
 
 
 def source_price_gaps(links: DataFrame, products: DataFrame, prices: DataFrame) -> DataFrame:
@@ -79,3 +80,35 @@ def suggest_item_links(products: DataFrame, links: DataFrame, min_similarity: fl
         F.max("best").alias("best")).select(
         "product_id", F.col("best.linked.item_id").alias("item_id"),
         F.col("best.linked.product_id").alias("matched_product_id"), "best.similarity")
+
+
+def price_move_followers(links: DataFrame, products: DataFrame, prices: DataFrame, threshold: float = 15, window: int = 14) -> DataFrame:
+    """For each sharp move of a linked product's day price, the other shops that moved the item's price likewise soon after.
+
+    A move is a change of ``threshold`` percent or more since the product's
+    previous day with a price; followers come 1 to ``window`` days later.  Moves
+    meet by item, direction and stretch of ``window`` days, once per shop and day.
+    """
+    if window < 1:
+        raise ValueError("window must be at least one day")
+    order = Window.partitionBy("product_id").orderBy("move_date")
+    days = prices.filter("price_rub > 0").groupBy("product_id", utc_day().alias("move_date")).agg(
+        money_avg(F.sum("price_rub"), F.count("price_rub")).alias("price"))
+    moves = (
+        days.withColumn("change_pct", pct_change(F.col("price"), F.lag("price").over(order))).filter(F.abs("change_pct") >= threshold)
+        .join(products.select("product_id", "source"), "product_id").join(links.select("product_id", "item_id"), "product_id")
+        .withColumn("rise", F.col("change_pct") > 0)
+    )
+    event = ["item_id", "rise", "source", "move_date"]
+    stretch = F.floor(F.unix_date("move_date") / window)
+    once = moves.select(*event).distinct()
+    later = once.select("item_id", "rise", F.col("source").alias("follower"), F.col("move_date").alias("followed"), stretch.alias("stretch"))
+    after = F.datediff("followed", "move_date")
+    found = (
+        once.withColumn("stretch", F.explode(F.array(stretch, stretch + 1))).join(later, ["item_id", "rise", "stretch"])
+        .filter((F.col("source") != F.col("follower")) & after.between(1, window)).groupBy(*event)
+        .agg(F.count_distinct("follower").alias("followers"), F.min(F.struct(after.alias("days"), "follower")).alias("first"))
+    )
+    return moves.join(found, event, "left").select(
+        "product_id", "move_date", "item_id", "change_pct", F.coalesce("followers", F.lit(0)).alias("followers"),
+        F.col("first.follower").alias("first_follower"), F.col("first.days").alias("days_to_follow"))

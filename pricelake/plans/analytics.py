@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake import session
-from pricelake.operators import categories, dimension, forecast, history, latest, monitoring, quality, shops
+from pricelake.operators import categories, dimension, forecast, history, latest, monitoring, quality, runs, shops
 from pricelake.sources.tables import prices, products, read_table
 
 # Default as-of time of the windowed reports: the day after the stored sample ends.
@@ -216,3 +216,16 @@ def forecast_backtest(spark: SparkSession, data_dir: str, horizon: int = 7) -> D
     """How far does the linear forecast miss, per day ahead, beside keeping the last price?"""
     session.prepare(spark)
     return forecast.backtest(history.daily_rollup(prices(spark, data_dir)), horizon)
+
+
+def price_move_followers(spark: SparkSession, data_dir: str, window: int = 14) -> DataFrame:
+    """Which shops follow a sharp price move of the same item, and how soon?"""
+    session.prepare(spark)
+    return shops.price_move_followers(
+        read_table(spark, data_dir, "item_links"), products(spark, data_dir), prices(spark, data_dir), window=window)
+
+
+def stock_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When was each product out of stock, and did its price change over that time?"""
+    session.prepare(spark)
+    return runs.stock_outages(prices(spark, data_dir))
