@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake import session
-from pricelake.operators import offers
+from pricelake.operators import names, offers
 from pricelake.plans.raw_layer import upsert_stored_rates
 from pricelake.sources import csv_feed, pages, rates, snapshots
 from pricelake.sources.tables import read_table
@@ -65,6 +65,12 @@ def page_offer_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return found
 
 
+def resolve_page_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stored product is behind each offer scraped from a page?"""
+    found = page_offer_extraction(spark, data_dir).select("page_id", "idx", "source", "external_id", "name")
+    return names.resolve_offers(found, read_table(spark, data_dir, "products")).drop("external_id")
+
+
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """All collectors' offers as one multiset, tagged with the extraction that produced them."""
     session.prepare(spark)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake import session
-from pricelake.operators import categories, dimension, history, repair
+from pricelake.operators import categories, dimension, history, names, repair
+from pricelake.schemas import PRODUCTS
 from pricelake.sources.tables import read_table
 from pricelake.sources.warehouse import Warehouse
 
@@ -167,3 +168,20 @@ def clean_price_table(spark: SparkSession, data_dir: str, warehouse: str | None
         table.replace(before.join(removed, same, "left_anti"), days)
     _refresh_history(wh, _days_of(removed))
     return removed.select("price_id", "product_id", "reason")
+
+
+def complete_categories(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Which category does each product's name speak for?
+
+    Missing categories are filled in the products table of the warehouse; known
+    ones stay as stored, and a suggestion that differs marks a doubtful one.
+    """
+    session.prepare(spark)
+    wh = Warehouse(spark, warehouse or session.new_run_dir(spark, "categories"), seed_dir=data_dir)
+    stored = wh.read("products", PRODUCTS)
+    wh.write_version("category_suggestions", names.suggest_categories(stored))
+    found = wh.read("category_suggestions")
+    missing = found.filter("category is null").select("product_id", "suggested_category")
+    filled = F.when(names.known_category(F.col("category")).isNull(), F.coalesce("suggested_category", "category")).otherwise(F.col("category"))
+    wh.write_version("products", stored.join(missing, "product_id", "left").withColumn("category", filled).select(*stored.columns))
+    return found
