@@ -16,6 +16,8 @@ from pricelake.llm.running import prepare, stored
 SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?](?!\s)[^.!?\n]*)*(?:[.!?]+\s*|\n\s*|$)")
 # Words from which one or two sentences are a passage of their own.
 LEAST_WORDS = 20
+# Two halves of a run's hash: 64 bits alone would clash in a corpus of some billion documents.
+HASH = ["hash", "hash_rest"]
 RESULT = "doc_id long, text string, n_sentences int, n_removed int, removed array<struct<first_sentence: int, n_sentences: int>>"
 
 
@@ -32,7 +34,7 @@ def _runs(size: int, least_words: int) -> Callable:
     ``run`` is ``size`` times the first sentence plus the number of further ones.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from xxhash import xxh64_intdigest
+        from xxhash import xxh3_128_digest
 
         for batch in batches:
             docs, keys, places, hashes = [], [], [], []
@@ -44,13 +46,14 @@ def _runs(size: int, least_words: int) -> Callable:
                     for n in range(1, min(size, len(plain) - i) + 1):
                         n_words += lengths[i + n - 1]
                         if n == size or n_words >= least_words or n == len(plain):
-                            hashes.append(xxh64_intdigest("\n".join(plain[i : i + n]).encode("utf-8", "replace")))
+                            hashes.append(xxh3_128_digest("\n".join(plain[i : i + n]).encode("utf-8", "replace")))
                             places.append(i * size + n - 1)
                 docs += [doc] * (len(places) - before)
                 keys += [key] * (len(places) - before)
+            halves = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(docs, pa.int64()), pa.array(keys, pa.int64()), pa.array(places, pa.int32()), pa.array(np.array(hashes, np.uint64).view(np.int64))],
-                ["doc_id", "text_key", "run", "hash"])
+                [pa.array(docs, pa.int64()), pa.array(keys, pa.int64()), pa.array(places, pa.int32()), *[pa.array(h) for h in halves.T.copy()]],
+                ["doc_id", "text_key", "run", *HASH])
 
     return run
 
@@ -91,12 +94,12 @@ def remove_repeated_spans(docs: DataFrame, size: int = 3, least_words: int = LEA
     """
     prepare(docs.sparkSession)
     keyed = docs.select("doc_id", F.coalesce(F.xxhash64("text"), F.lit(0)).alias("text_key"), "text")
-    runs = stored(keyed.mapInArrow(_runs(size, least_words), "doc_id long, text_key long, run int, hash long"), "sentence-runs")
+    runs = stored(keyed.mapInArrow(_runs(size, least_words), "doc_id long, text_key long, run int, hash long, hash_rest long"), "sentence-runs")
     place = F.struct("doc_id", "text_key", "run")
     # Written first: with a plain table on either side Spark can split the join of a sentence that stands in every document.
-    first = stored(runs.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first <> last").select("hash", "first"), "first-runs")
+    first = stored(runs.groupBy(*HASH).agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first <> last").select(*HASH, "first"), "first-runs")
     later = (
-        runs.join(first, "hash").filter(~place.eqNullSafe(F.col("first"))).groupBy(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text"))
+        runs.join(first, HASH).filter(~place.eqNullSafe(F.col("first"))).groupBy(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text"))
         .agg(F.collect_set("run").alias("runs"))
     )
     same = keyed["doc_id"].eqNullSafe(later["of_doc"]) & (keyed["text_key"] == later["of_text"])

@@ -162,3 +162,22 @@ def test_long_sentences_and_short_texts_count_as_passages(table):
             (6, "Two words."), (7, "two  words."), (8, "Two words. And more.")]
     found = {r.doc_id: r.text for r in sentences.remove_repeated_spans(table(rows)).collect()}
     assert found == dict(rows) | {2: "Other. Words.", 4: "More.", 7: ""}
+
+
+def test_repeated_spans_match_brute_force(table):
+    rng = random.Random(9)
+    pool = [" ".join(rng.choice(WORDS) for _ in range(rng.choice([2, 3, 12, 25]))) + rng.choice([". ", "! ", "\n"]) for _ in range(25)]
+    rows = [(k, "".join(rng.choice(pool) for _ in range(rng.randint(0, 7)))) for k in range(60)] + [(70, None), (71, pool[0].upper())]
+    first, want = {}, {}
+    for doc, text in rows:  # in order of ids, so a run is first where it is first seen
+        parts = re.findall(r"[^.!\n]+(?:[.!] |\n)", text or "")
+        gone = set()
+        for a in range(len(parts)):
+            for n in range(1, min(3, len(parts) - a) + 1):
+                run = [p.lower().split() for p in parts[a : a + n]]
+                counts = n == 3 or sum(map(len, run)) >= 20 or n == len(parts)
+                if counts and first.setdefault(str(run), (doc, a)) != (doc, a):
+                    gone |= set(range(a, a + n))
+        want[doc] = text and "".join(p for k, p in enumerate(parts) if k not in gone)
+    found = {r.doc_id: r.text for r in sentences.remove_repeated_spans(table(rows)).collect()}
+    assert found == want and any(want[k] != text for k, text in rows)
