@@ -4,7 +4,8 @@ A string of ``length`` bytes that also starts in a document with a smaller id
 is removed.  Documents are kept in compressed blocks.  Every string has an
 anchor, the smallest hash of a 16-byte string in it, and equal strings have
 equal anchors; so strings whose anchor stands in one document only are unique
-and need no sorting.  The stretches of text around the other anchors are dealt
+and need no sorting.  Where a 16-byte string is so common that too many different
+stretches would gather around it, wider strings are the anchors.  The stretches of text around the other anchors are dealt
 to shards by anchor.  Each shard puts its suffixes in order by induced sorting:
 equal strings become neighbours, and the smallest document among them is the
 one that keeps the passage.  Shards answer with a bit for each string.
@@ -27,6 +28,7 @@ GRAM = 16
 BLOCK_BYTES = 1 << 22
 CHUNK = 1 << 16
 LONGEST_RUN = 64
+CROWD = 1 << 14  # different stretches around one anchor, about a quarter of a shard
 NO_ID = np.iinfo(np.int64).max  # a null id counts as the largest
 
 BLOCK = "block long, doc_ids binary, sizes binary, data binary, others binary"
@@ -90,12 +92,12 @@ class Block:
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.text = zstandard.ZstdDecompressor().decompress(data, max_output_size=int(self.sizes.sum()) + 1)
 
-    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def runs(self, length: int, crowded: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Start, number of strings, anchor and document (its place in the block) of each run of strings with one anchor."""
         raw = np.frombuffer(self.text, np.uint8)
         starts, stops, anchors = [], [], []
         for at in range(0, max(0, len(raw) - length + 1), CHUNK):
-            found = _anchors(raw[at : at + CHUNK + length - 1], length)
+            found = _anchors(raw[at : at + CHUNK + length - 1], length, crowded)
             first = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
             starts.append(at + first)
             stops.append(at + np.append(first[1:], len(found)))
@@ -115,27 +117,93 @@ class Block:
         return cuts[whole], (last - cuts)[whole], anchor[whole], doc[whole]
 
 
-def _anchors(raw: np.ndarray, length: int) -> np.ndarray:
-    """Smallest hash of a ``GRAM``-byte string in the ``length`` bytes from each byte on."""
+def _anchors(raw: np.ndarray, length: int, crowded: np.ndarray) -> np.ndarray:
+    """Smallest hash of a ``GRAM``-byte string in the ``length`` bytes from each byte on.
+
+    Where that is one of the ``crowded`` hashes (in order), the smallest hash of
+    a string of middle width counts, and if that is one too, the hash of all
+    ``length`` bytes.
+    """
     values = raw.astype(np.uint64) + np.uint64(1)
     for k, factor in enumerate((0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)):
         values = values[: -(1 << k)] * np.uint64(factor) + values[1 << k :]
-    values ^= values >> np.uint64(32)
-    values *= np.uint64(0xD6E8FEB86659FD93)
-    values ^= values >> np.uint64(29)
-    width, reach = length - GRAM + 1, 1
+    values = _mixed(values)
+    anchors = _smallest(values, length - GRAM + 1)
+    for width in ((GRAM + length) // 2, length):
+        if not (common := _among(anchors, crowded)).any():
+            break
+        wide = np.full(len(values) - (width - GRAM), width, np.uint64)
+        for at in [*range(0, width - GRAM, GRAM), width - GRAM]:
+            wide = wide * np.uint64(0x9E3779B97F4A7C15) + values[at : at + len(wide)]
+        anchors = np.where(common, _smallest(_mixed(wide), length - width + 1), anchors)
+    return anchors
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ values >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ values >> np.uint64(29)
+
+
+def _smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """Smallest of the ``width`` values from each place on."""
+    reach = 1
     while 2 * reach <= width:
         values = np.minimum(values[:-reach], values[reach:])
         reach *= 2
     return np.minimum(values[: len(values) - (width - reach)], values[width - reach :]) if width > reach else values
 
 
-def _anchor_lists(length: int, buckets: int) -> Callable:
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each value is one of ``known``, which are in order."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def _surroundings(length: int, crowded: np.ndarray) -> Callable:
+    """Anchors with several different stretches in a block, and how many."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, *parts in zip(*[c.to_pylist() for c in batch.columns]):
+                own = Block(*parts)
+                start, strings, anchor, _ = own.runs(length, crowded)
+                # A stretch is told by its first and its last string.
+                words, told = np.ndarray((max(0, len(own.text) - 7),), "<u8", own.text, strides=(1,)), strings.astype(np.uint64)
+                for first in (start, start + strings - 1):
+                    for at in [*range(0, length - 8, 8), length - 8]:
+                        told = _mixed(told * np.uint64(0x9E3779B97F4A7C15) + words[first + at])
+                order = np.lexsort((told, anchor))
+                anchor, told = anchor[order], told[order]
+                once = np.append(True, (anchor[1:] != anchor[:-1]) | (told[1:] != told[:-1]))[: len(anchor)]
+                value, many = np.unique(anchor[once], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(value[many > 1].view(np.int64)), pa.array(many[many > 1])], ["anchor", "stretches"])
+
+    return run
+
+
+def _crowded(texts: DataFrame, length: int, most: int) -> np.ndarray:
+    """Anchors around which more than ``most`` different stretches would gather, in order.
+
+    Stretches that are alone with their anchor in a block are not counted; they
+    add one a block at most.  As ``most`` is no less than the number of blocks,
+    there are fewer such anchors than stretches in an average block.
+    """
+    crowded = np.zeros(0, np.uint64)
+    for _ in range(2):  # the two widths below the whole string
+        counts = texts.mapInArrow(_surroundings(length, crowded), "anchor long, stretches long").groupBy("anchor").agg(F.sum("stretches").alias("n"))
+        found = [row["anchor"] for row in counts.filter(F.col("n") > most).select("anchor").collect()]
+        if not found:
+            break
+        crowded = np.union1d(crowded, np.array(found, np.int64).view(np.uint64))
+    return crowded
+
+
+def _anchor_lists(length: int, buckets: int, crowded: np.ndarray) -> Callable:
     """The distinct anchors of each block by bucket; a bit marks those that stand in several of its documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, *parts in zip(*[c.to_pylist() for c in batch.columns]):
-                _, _, anchor, doc = Block(*parts).runs(length)
+                _, _, anchor, doc = Block(*parts).runs(length, crowded)
                 order = np.argsort(anchor, kind="stable")
                 anchor, doc = anchor[order], doc[order]
                 first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])[: len(anchor)])
@@ -180,7 +248,7 @@ def _asked(pieces: int, packed: bytes) -> tuple[np.ndarray, np.ndarray, bytes]:
     return np.frombuffer(data, np.uint8, pieces), np.frombuffer(data, np.int64, pieces, pieces), data[9 * pieces :]
 
 
-def _stretches(length: int, buckets: int) -> Callable:
+def _stretches(length: int, buckets: int, crowded: np.ndarray) -> Callable:
     """Text around repeated anchors: each distinct stretch of a block once, by shard, and where it stands."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
@@ -189,7 +257,7 @@ def _stretches(length: int, buckets: int) -> Callable:
         for batch in batches:
             for block, doc_ids, sizes, data, found in zip(*[c.to_pylist() for c in batch.columns]):
                 own = Block(doc_ids, sizes, data)
-                start, strings, anchor, doc = own.runs(length)
+                start, strings, anchor, doc = own.runs(length, crowded)
                 bucket, value = _dealt(anchor, buckets)
                 code = bucket.astype(np.int64) << 32 | (value >> np.uint32(1)).astype(np.int64)
                 wanted = np.sort(np.concatenate([np.int64(f["bucket"]) << 32 | np.frombuffer(f["anchors"], np.uint32).astype(np.int64) for f in found]))
@@ -240,7 +308,7 @@ def _smallest_owner(pieces: list[bytes], lowest: np.ndarray, length: int) -> tup
     return number[order], np.repeat(least, np.diff(np.append(group, len(order))))
 
 
-def _owners(length: int) -> Callable:
+def _owners(length: int, crowded: np.ndarray) -> Callable:
     """Sort the suffixes of a shard; answer each block which of its strings start in a smaller document."""
     def run(table: pa.Table) -> pa.Table:
         known: dict[bytes, int] = {}
@@ -264,7 +332,7 @@ def _owners(length: int) -> Callable:
         owner = np.repeat(lows, strings)
         # Equal stretches are one by now.  One left alone with its anchor has no string in common with any other.
         raw = b"".join(known)
-        anchor = np.concatenate([_anchors(np.frombuffer(raw, np.uint8)[a : a + CHUNK + length - 1], length) for a in range(0, len(raw) - length + 1, CHUNK)])[np.cumsum(sizes) - sizes]
+        anchor = np.concatenate([_anchors(np.frombuffer(raw, np.uint8)[a : a + CHUNK + length - 1], length, crowded) for a in range(0, len(raw) - length + 1, CHUNK)])[np.cumsum(sizes) - sizes]
         _, group, many = np.unique(anchor, return_inverse=True, return_counts=True)
         joint = np.flatnonzero(many[group] > 1)
         if len(joint):
@@ -346,13 +414,14 @@ def _answered(docs: DataFrame, length: int, block_bytes: int) -> DataFrame:
     # Shards hold about as much text as a block, however large the corpus is.
     buckets = max(16, blocks.count())
     texts = blocks.drop("others")
-    anchors = texts.mapInArrow(_anchor_lists(length, buckets), "bucket int, block long, anchors binary")
+    crowded = _crowded(texts, length, max(CROWD, buckets))
+    anchors = texts.mapInArrow(_anchor_lists(length, buckets, crowded), "bucket int, block long, anchors binary")
     repeated = anchors.groupBy("bucket").applyInArrow(_repeated, "block long, bucket int, anchors binary")
     asked = repeated.groupBy("block").agg(F.collect_list(F.struct("bucket", "anchors")).alias("found"))
     stretches = stored(texts.join(asked, "block").select("block", "doc_ids", "sizes", "data", "found").mapInArrow(
-        _stretches(length, buckets), "bucket int, block long, pieces int, asked binary, places binary"), "stretches", "none")
+        _stretches(length, buckets, crowded), "bucket int, block long, pieces int, asked binary, places binary"), "stretches", "none")
     answers = stretches.select("bucket", "block", "pieces", "asked").groupBy("bucket").applyInArrow(
-        _owners(length), "block long, bucket int, lengths binary, bits binary")
+        _owners(length, crowded), "block long, bucket int, lengths binary, bits binary")
     placed = answers.join(stretches.select("block", "bucket", "places"), ["block", "bucket"]).groupBy("block").agg(
         F.collect_list(F.struct("lengths", "places", "bits")).alias("answers"))
     return blocks.join(placed, "block", "left").select("doc_ids", "sizes", "data", "others", "answers")

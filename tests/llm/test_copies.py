@@ -70,6 +70,24 @@ def test_repeated_passages_match_brute_force(table):
         assert r.n_removed == sum(s.length for s in r.removed) == r.n_bytes - len(r.kept)
 
 
+def test_strings_with_many_surroundings_are_dealt_out(table, monkeypatch):
+    rng = random.Random(8)
+    noise = lambda n: "".join(rng.choice("abcdefghij ") for _ in range(n))
+    short, passage = "a common phrase here", noise(90)
+    rows = [(k, noise(70) + rng.choice([short, passage, passage[:45]]) + noise(70)) for k in range(240)]
+    rows += [(300 + k, noise(20) + rows[k][1][rng.randint(0, 60) :]) for k in range(40)]
+    docs, most = table(rows), 20
+    monkeypatch.setattr(suffixes, "CROWD", most)
+    found = suffixes.remove_repeats(docs, 50, block_bytes=5000)
+    assert sorted([(r.doc_id, bytes(r.kept)) for r in found.collect()], key=repr) == _without_repeats(rows)
+
+    blocks = docs.select("doc_id", "text").mapInArrow(suffixes._blocks(5000), suffixes.BLOCK).drop("others")
+    gathered = lambda crowded: blocks.mapInArrow(suffixes._surroundings(50, crowded), "anchor long, n long").groupBy("anchor").agg(
+        F.sum("n").alias("n")).agg(F.max("n")).first()[0]
+    crowded = suffixes._crowded(blocks, 50, most)
+    assert len(crowded) and gathered(crowded[:0]) > 2 * most >= 2 * (gathered(crowded) or 0)
+
+
 def test_cleaned_documents_keep_rows_and_columns(table):
     docs = table(_texts(2))
     clean = suffixes.without_repeats(docs, 50, block_bytes=900)
