@@ -106,9 +106,11 @@ class Block:
             return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64), np.zeros(0, np.int64))
         start, stop, anchor = map(np.concatenate, (starts, stops, anchors))
         # Cut runs at the documents' ends and at LONGEST_RUN strings; drop strings that reach into the next document.
-        cuts = np.unique(np.concatenate([start, self.starts[self.sizes > 0], np.concatenate(
-            [np.zeros(0, np.int64), *[np.arange(a, b, LONGEST_RUN) for a, b in zip(start, stop) if b - a > LONGEST_RUN]])]))
-        cuts = cuts[cuts < stop[-1]]
+        cut = np.zeros(len(raw), bool)
+        cut[start] = cut[self.starts[self.sizes > 0]] = True
+        for k in np.flatnonzero(stop - start > LONGEST_RUN):
+            cut[start[k] : stop[k] : LONGEST_RUN] = True
+        cuts = np.flatnonzero(cut[: stop[-1]])
         anchor = anchor[np.searchsorted(start, cuts, "right") - 1]
         filled = np.flatnonzero(self.sizes)
         doc = filled[np.searchsorted(self.starts[filled], cuts, "right") - 1]
@@ -167,6 +169,10 @@ def _surroundings(length: int, crowded: np.ndarray) -> Callable:
             for _, *parts in zip(*[c.to_pylist() for c in batch.columns]):
                 own = Block(*parts)
                 start, strings, anchor, _ = own.runs(length, crowded)
+                order = np.argsort(anchor)
+                same = anchor[order[1:]] == anchor[order[:-1]]
+                several = order[(np.append(False, same) | np.append(same, False))[: len(order)]]
+                start, strings, anchor = start[several], strings[several], anchor[several]
                 # A stretch is told by its first and its last string.
                 words, told = np.ndarray((max(0, len(own.text) - 7),), "<u8", own.text, strides=(1,)), strings.astype(np.uint64)
                 for first in (start, start + strings - 1):
