@@ -10,6 +10,12 @@ from pricelake.functions.text import normalize_name
 from pricelake.operators.dimension import clean_label
 from pricelake.operators.history import utc_day
 
+# Parts of the vocabulary in which words are numbered.
+WORD_PARTS = 1 << 16
+
+# Names at least this similar are looked for before all others.
+VERY_SIMILAR = 0.8
+
 
 def source_price_gaps(links: DataFrame, products: DataFrame, prices: DataFrame) -> DataFrame:
     """One row per item (products that share an ``item_id``) priced by at least two shops.
@@ -35,51 +41,77 @@ def source_price_gaps(links: DataFrame, products: DataFrame, prices: DataFrame)
 def suggest_item_links(products: DataFrame, links: DataFrame, min_similarity: float = 0.5) -> DataFrame:
     """For each product without a link, the item of the most similarly named product of another shop.
 
-    Names are compared as sets of words within a category.  The sizes of two sets
-    tell how many words they must share, and so how many of each one's rarest
-    words are enough to find the other by.  Products meet on those alone, apart
-    for each pair of sizes; a common word joins names only if they could be
-    similar by it alone.  Products of one shop with the same words are compared
-    once.
+    Names are compared as sets of words within a category.  Very similar names are
+    looked for first, as few words are enough to find them by; only products that
+    have none are compared with less similar names.  Products of one shop with the
+    same words are compared once.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
     items = links.groupBy("product_id").agg(F.min("item_id").alias("item_id"))
-    words = F.array_sort(F.array_distinct(F.filter(F.split(normalize_name(F.col("name")), " "), lambda w: w != "")))
-    named = (
-        products.select("product_id", "source", clean_label(F.col("category")).alias("category"), words.alias("words"))
-        .filter("category is not null and source is not null and size(words) > 0").join(items, "product_id", "left")
-    )
-    group = ["category", "source", "words"]
-    names = named.groupBy(*group).agg(
-        F.min(F.when(F.col("item_id").isNotNull(), F.struct("product_id", "item_id"))).alias("linked"),
-        F.bool_or(F.col("item_id").isNull()).alias("open"))
-
-    each = names.select(*group, "linked", "open", F.explode("words").alias("word"))
-    rarity = each.groupBy("category", "word").agg(F.count("*").alias("names"))
-    place = F.row_number().over(Window.partitionBy(*group).orderBy("names", "word"))
+    named = _numbered_words(products).join(items, "product_id", "left")
+    name = ["source", "words"]
+    names = named.groupBy(*name).agg(
+        F.min(F.when(F.col("item_id").isNotNull(), F.col("product_id"))).alias("linked"), F.bool_or(F.col("item_id").isNull()).alias("open"))
+    unlinked, linked = names.filter("open").select(*name), names.filter("linked is not null").select(*name, "linked")
+    best = _most_similar(unlinked, linked, max(min_similarity, VERY_SIMILAR))
+    if min_similarity < VERY_SIMILAR:
+        rest = unlinked.join(best, name, "left").filter("best is null").select(*name)
+        best = best.union(_most_similar(rest, linked, min_similarity))
+    found = named.filter("item_id is null").select("product_id", *name).join(best, name).groupBy("product_id").agg(F.max("best").alias("best")).select(
+        "product_id", (-F.col("best.order")).alias("matched_product_id"), "best.similarity")
+    return found.join(items.withColumnRenamed("product_id", "matched_product_id"), "matched_product_id").select(
+        "product_id", "item_id", "matched_product_id", "similarity")
+
+
+def _most_similar(names: DataFrame, linked: DataFrame, least: float) -> DataFrame:
+    """For each name, the greatest similarity to a linked name of another shop, if ``least`` or more, and the smallest such product.
+
+    The sizes of two sets tell how many words they must share, and so how many of
+    each one's rarest words are enough to find the other by.  Names meet on those
+    alone, apart for each pair of sizes; a common word joins names only if they
+    could be similar by it alone.
+    """
     # Sets of n and m words share at least s / (1 + s) * (n + m) of them, so all but so many of the rarest may differ.
-    n, s = F.size("words"), min_similarity
+    n, s = F.size("words"), least
     sizes = F.sequence(F.ceil(n * s - 1e-9).cast("int"), F.floor(n / s + 1e-9).cast("int"))
-    needed = n - F.ceil((n + F.col("other_size")) * (s / (1 + s)) - 1e-9) + 1
-    rare = each.join(rarity, ["category", "word"]).withColumn("place", place).withColumn("other_size", F.explode(sizes)).filter(
-        F.col("place") <= needed)
-
-    ours = rare.filter("open").select("category", "word", n.alias("our_size"), F.col("other_size").alias("their_size"), "source", "words")
-    theirs = rare.filter("linked is not null").select(
-        "category", "word", F.col("other_size").alias("our_size"), n.alias("their_size"),
-        F.col("source").alias("their_source"), F.col("words").alias("their_words"), "linked")
+    needed = n - F.ceil((n + F.col("other_size")) * (s / (1 + s)) - 1e-9).cast("int") + 1
+    rarest = F.explode(F.slice("words", F.lit(1), needed))
+    ours = names.withColumn("other_size", F.explode(sizes)).select(
+        "source", "words", n.alias("our_size"), F.col("other_size").alias("their_size"), rarest.alias("word"))
+    theirs = linked.withColumn("other_size", F.explode(sizes)).select(
+        F.col("source").alias("their_source"), F.col("words").alias("their_words"), "linked",
+        F.col("other_size").alias("our_size"), n.alias("their_size"), rarest.alias("word"))
     shared = F.size(F.array_intersect("words", "their_words"))
     similarity = shared / (F.size("words") + F.size("their_words") - shared)
-    best = (
-        ours.join(theirs, ["category", "word", "our_size", "their_size"]).filter("source <> their_source").withColumn("similarity", similarity)
-        .filter(F.col("similarity") >= min_similarity).groupBy(*group)
-        .agg(F.max(F.struct("similarity", -F.col("linked.product_id"), "linked")).alias("best"))
+    # Pairs are reduced to one per name and similarity as they are found, never sorted.  The hint keeps Spark from
+    # broadcasting rows that it takes to be as few as the names.
+    alike = (
+        ours.join(theirs.hint("merge"), ["word", "our_size", "their_size"]).filter("source <> their_source").withColumn("similarity", similarity)
+        .filter(F.col("similarity") >= least).groupBy("source", "words", "similarity").agg(F.min("linked").alias("linked"))
+    )
+    return alike.groupBy("source", "words").agg(F.max(F.struct("similarity", (-F.col("linked")).alias("order"))).alias("best"))
+
+
+def _numbered_words(products: DataFrame) -> DataFrame:
+    """Each product's shop and the distinct words of its name as numbers, the rarest of its category first.
+
+    Equal words of two categories have different numbers.  Products without a
+    shop, a category or words are left out.
+    """
+    words = F.array_distinct(F.filter(F.split(normalize_name(F.col("name")), " "), lambda w: w != ""))
+    each = (
+        products.select("product_id", "source", clean_label(F.col("category")).alias("category"), F.array_sort(words).alias("words"))
+        .filter("category is not null and source is not null")
+        .select("product_id", "source", "category", F.xxhash64("category", "words").alias("name"), F.explode("words").alias("word"))
     )
-    return named.filter("item_id is null").select("product_id", *group).distinct().join(best, group).groupBy("product_id").agg(
-        F.max("best").alias("best")).select(
-        "product_id", F.col("best.linked.item_id").alias("item_id"),
-        F.col("best.linked.product_id").alias("matched_product_id"), "best.similarity")
+    # Words are numbered within small parts of the vocabulary, so that no task sees all of it.
+    part = F.pmod(F.xxhash64("category", "word"), F.lit(WORD_PARTS))
+    vocabulary = each.groupBy("category", "word").agg(F.count("*").alias("names")).withColumn("part", part).withColumn(
+        "number", F.row_number().over(Window.partitionBy("part").orderBy("category", "word")).cast("long") * WORD_PARTS + F.col("part"))
+    ranked = F.array_sort(F.collect_set(F.struct("names", "number")))
+    return each.join(vocabulary, ["category", "word"]).groupBy("product_id", "source", "name").agg(ranked.alias("ranked")).select(
+        "product_id", "source", F.col("ranked.number").alias("words"))
 
 
 def price_move_followers(links: DataFrame, products: DataFrame, prices: DataFrame, threshold: float = 15, window: int = 14) -> DataFrame:

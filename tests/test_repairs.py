@@ -1,5 +1,7 @@
 """Repairs of the observations, forecast errors and suggested links against reference SQL."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,3 +72,25 @@ def test_equal_names_are_linked(spark):
     links = spark.createDataFrame([(1, 10), (2, 20), (6, 30), (99, 40)], "product_id long, item_id long")
     found = {tuple(r) for r in shops.suggest_item_links(products, links).collect()}
     assert found == {(3, 10, 1, 1.0), (7, 20, 2, 2 / 3)}
+
+
+def test_less_similar_names_are_found_after_very_similar_ones(spark):
+    """Made-up products: one with a very similar name, one with a less similar name only, and the smallest id on a tie."""
+    products = spark.createDataFrame([
+        (1, "a", "one two three four five", "tech"), (2, "b", "one two three four", "tech"), (3, "c", "one two three four five six", "tech"),
+        (4, "b", "one two seven eight", "tech"), (5, "a", "seven eight nine", "tech"), (6, "c", "two seven eight nine ten", "tech"),
+        (7, "d", "seven eight nine two eleven", "tech"), (8, "a", "one two three four six", "tech"),
+    ], "product_id long, source string, name string, category string")
+    links = spark.createDataFrame([(2, 20), (3, 30), (4, 40), (6, 60), (7, 70)], "product_id long, item_id long")
+    found = {tuple(r) for r in shops.suggest_item_links(products, links).collect()}
+    assert found == {(1, 30, 3, 5 / 6), (5, 60, 6, 3 / 5), (8, 30, 3, 5 / 6)}
+
+
+def test_pairs_of_names_are_reduced_without_a_sort(spark, sf001):
+    """A task's memory follows the names it reads, not the pairs it compares."""
+    plan = analytics.suggest_item_links(spark, sf001)._jdf.queryExecution().executedPlan().toString().splitlines()
+    joins = [i for i, line in enumerate(plan) if re.search(r"Join \[.*our_size", line)]
+    assert joins
+    for i in joins:
+        assert "SortMergeJoin" in plan[i]
+        assert "HashAggregate" in next(line for line in reversed(plan[:i]) if "Aggregate" in line)
